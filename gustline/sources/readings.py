@@ -9,12 +9,14 @@ from pyspark.sql import types as T
 from gustline.schemas import RAW_HEADERS
 
 # Reader options that keep each field's text exactly: no trimming, an unquoted
-# empty field is null and a quoted empty field is empty text.
+# empty field is null and a quoted empty field ("") is empty text. The null
+# marker is a control character that never occurs in the text, because with an
+# empty marker Spark would turn "" into null as well.
 CSV_TEXT_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0001",
     "mode": "PERMISSIVE",
     "enforceSchema": "false",
     "encoding": "UTF-8",
