@@ -26,4 +26,4 @@ def canonical_signals(signals="signals") -> Column:
     their insertion order; a null map stays null and an empty map gives [].
     """
     c = F.col(signals) if isinstance(signals, str) else signals
-    return F.array_sort(F.map_entries(c))
+    return F.sort_array(F.map_entries(c))

@@ -31,8 +31,9 @@ def parse_reading_time(text, pattern: str = DAY_FIRST_PATTERN) -> Column:
 
 
 def utc_floor(ts, unit_micros: int) -> Column:
-    """Floor an instant to a multiple of `unit_micros` since the epoch (UTC)."""
-    return F.timestamp_micros(F.floor(F.unix_micros(_col(ts)) / F.lit(unit_micros)) * F.lit(unit_micros))
+    """Floor an instant to a multiple of `unit_micros` since the epoch (UTC), in integer arithmetic."""
+    micros = F.unix_micros(_col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit_micros)))
 
 
 def utc_day_start(ts) -> Column:
@@ -50,14 +51,21 @@ def utc_slot_start(ts, minutes: int = 10) -> Column:
     return utc_floor(ts, minutes * MICROS_PER_MINUTE)
 
 
+def _whole_units(ts, unit_micros: int) -> Column:
+    micros = F.unix_micros(_col(ts))
+    return (micros - F.pmod(micros, F.lit(unit_micros))) / F.lit(unit_micros)
+
+
 def utc_date(ts) -> Column:
     """UTC calendar date of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(_whole_units(ts, MICROS_PER_DAY).cast("int"))
 
 
 def utc_hour(ts) -> Column:
     """UTC hour of day (0-23) of an instant."""
-    return F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_HOUR)), F.lit(24)).cast("int")
+    micros = F.unix_micros(_col(ts))
+    within_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return ((within_day - F.pmod(within_day, F.lit(MICROS_PER_HOUR))) / F.lit(MICROS_PER_HOUR)).cast("int")
 
 
 def utc_month(ts) -> Column:

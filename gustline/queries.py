@@ -297,5 +297,34 @@ def stream_daily_distinct_timestamps(spark, base_dir):
     return latest_version(spark, f"{run}/result").select("signal_date", "Distinct")
 
 
+
+
+def monitor_raw_topic(spark, base_dir):
+    """Print the raw readings topic decoded as five text fields; return every row printed."""
+    run = run_folder(spark, "monitor_raw")
+    rows = monitor.raw_text_stream(spark, table_path(base_dir, "topic_messages"))
+    run_to_end(monitor.print_and_keep(rows, f"{run}/checkpoint", f"{run}/rows", trigger=AVAILABLE_NOW),
+               STREAM_TIMEOUT_S)
+    return spark.read.parquet(f"{run}/rows").drop("batch_id")
+
+
+def monitor_typed_topic(spark, base_dir):
+    """Print the raw readings topic decoded with a UTC timestamp and decimal measures."""
+    run = run_folder(spark, "monitor_typed")
+    rows = monitor.raw_typed_stream(spark, table_path(base_dir, "topic_messages"))
+    run_to_end(monitor.print_and_keep(rows, f"{run}/checkpoint", f"{run}/rows", trigger=AVAILABLE_NOW),
+               STREAM_TIMEOUT_S)
+    return spark.read.parquet(f"{run}/rows").drop("batch_id")
+
+
+def stream_typed_envelopes(spark, base_dir, run_ts: str = "2019-01-01T00:00:00Z"):
+    """Build envelopes on the consumer side from typed raw messages, stamped with one run time."""
+    run = run_folder(spark, "typed_envelopes")
+    typed = monitor.raw_typed_stream(spark, table_path(base_dir, "topic_messages"))
+    rows = monitor.typed_envelopes(typed, run_ts)
+    run_to_end(stream_to_table(rows, f"{run}/rows", f"{run}/checkpoint", trigger=AVAILABLE_NOW), STREAM_TIMEOUT_S)
+    return spark.read.parquet(f"{run}/rows")
+
+
 __all__ = [n for n in dir() if not n.startswith("_") and callable(globals()[n])
            and getattr(globals()[n], "__module__", "") == __name__]
