@@ -3,13 +3,9 @@
 from gustline import queries
 
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def _formatted(df):
+def _formatted(df, mode="formatted"):
     return df._jdf.queryExecution().explainString(
-        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString(mode))
 
 
 def test_labels_join_by_broadcast(spark, data_dir):
@@ -21,7 +17,7 @@ def test_labels_join_by_broadcast(spark, data_dir):
 
 
 def test_hourly_average_shuffles_once_after_partial_aggregation(spark, data_dir):
-    plan = _formatted(queries.hourly_signal_average(spark, f"{data_dir}/sf0.01"))
+    plan = _formatted(queries.hourly_signal_average(spark, f"{data_dir}/sf0.01"), "simple")
     assert plan.count("Exchange hashpartitioning") == 1
     assert "HashAggregate" in plan and "partial_avg" in plan
 
