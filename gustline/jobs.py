@@ -30,7 +30,7 @@ def publish_envelopes(spark: SparkSession, csv_path: str, topic_location: str, *
 
 def backfill_signals_from_csv(spark: SparkSession, csv_path: str, table_path: str, *,
                               run_ts: dt.datetime | str | None = None, table_format: str = "parquet",
-                              csv_format: str = "csv") -> None:
+                              csv_format: str = "csv", partition_by: list[str] | None = None) -> None:
     """Append CSV lines to the signals table as envelope rows, without a topic."""
     raw = read_raw_readings(spark, csv_path, csv_format)
-    append_table(backfill_rows(raw, run_ts), table_path, table_format)
+    append_table(backfill_rows(raw, run_ts), table_path, table_format, partition_by)

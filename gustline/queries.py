@@ -23,6 +23,9 @@ from gustline.streaming.common import AVAILABLE_NOW, latest_version, run_to_end,
 
 STREAM_TIMEOUT_S = 1800
 
+# Functions below that locate or load a table rather than answer a query.
+TABLE_HELPERS = ("table_path", "signal_records", "signal_names", "raw_readings", "topic_messages")
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Where a named table lives under `base_dir`."""

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def append_table(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append a batch of rows to a table folder, creating it on first use."""
-    rows.write.mode("append").format(fmt).save(path)
+def append_table(rows: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+    """Append a batch of rows to a table folder, creating it on first use.
+
+    `partition_by` (for example ["signal_date"]) lays files out by value, so
+    reports filtered on that column read only the matching folders.
+    """
+    writer = rows.write.mode("append").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
 
 
 def write_table(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -21,14 +28,18 @@ def _trigger(writer, trigger: dict | None):
 
 
 def stream_to_table(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
-                    trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, query_name: str | None = None,
+                    partition_by: list[str] | None = None) -> StreamingQuery:
     """Append each micro-batch to a table, exactly once per batch.
 
     The file sink (or Delta) records each batch id in its own log, so a batch
-    replayed after a restart is not written twice.
+    replayed after a restart is not written twice. `partition_by` lays the
+    files out by value for partition pruning.
     """
     writer = (stream.writeStream.format(fmt).outputMode("append")
               .option("checkpointLocation", checkpoint))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     return _trigger(writer, trigger).start(path)

@@ -18,21 +18,24 @@ from gustline.sources.topics import stream_topic
 from gustline.streaming.common import AVAILABLE_NOW, has_progress, run_to_end, without_rows
 
 
-def _mark_backlog_read(rows: DataFrame, table_path: str, checkpoint: str, table_format: str) -> None:
+def _mark_backlog_read(rows: DataFrame, table_path: str, checkpoint: str, table_format: str,
+                       partition_by: list[str] | None) -> None:
     """Commit a first, empty batch so the checkpoint counts the backlog as read.
 
     This gives a message folder the meaning of Kafka's startingOffsets=latest:
     what the topic holds at the first start is skipped, everything published
     later is ingested.
     """
-    run_to_end(stream_to_table(without_rows(rows), table_path, checkpoint, table_format, AVAILABLE_NOW))
+    run_to_end(stream_to_table(without_rows(rows), table_path, checkpoint, table_format, AVAILABLE_NOW,
+                               partition_by=partition_by))
 
 
 def ingest_signals(spark: SparkSession, topic_location: str, table_path: str, checkpoint: str, *,
                    topic: str = SIGNALS_TOPIC, starting: str = "latest", fmt: str = "parquet",
                    table_format: str = "parquet", fail_on_data_loss: bool = False,
                    once_per_payload: bool = False, trigger: dict | None = None,
-                   max_files_per_trigger: int | None = None, kafka_options: dict | None = None) -> StreamingQuery:
+                   max_files_per_trigger: int | None = None, kafka_options: dict | None = None,
+                   partition_by: list[str] | None = None) -> StreamingQuery:
     """Start the ingest stream and return its handle.
 
     starting: "latest" skips what the topic holds at the first start (the
@@ -40,6 +43,8 @@ def ingest_signals(spark: SparkSession, topic_location: str, table_path: str, ch
     fail_on_data_loss=False keeps ingesting when unread input expired.
     once_per_payload lands a payload delivered several times once, keeping the
     payloads already seen in the checkpoint's state store.
+    partition_by (for example ["signal_date"]) lays the table out for
+    partition pruning by date-filtered reports.
     """
     messages = stream_topic(spark, topic_location, topic, fmt=fmt, starting=starting,
                             fail_on_data_loss=fail_on_data_loss,
@@ -48,8 +53,8 @@ def ingest_signals(spark: SparkSession, topic_location: str, table_path: str, ch
         messages = messages.dropDuplicates(["value"])
     rows = decode_messages(messages)
     if starting == "latest" and fmt != "kafka" and not has_progress(spark, checkpoint):
-        _mark_backlog_read(rows, table_path, checkpoint, table_format)
-    return stream_to_table(rows, table_path, checkpoint, table_format, trigger)
+        _mark_backlog_read(rows, table_path, checkpoint, table_format, partition_by)
+    return stream_to_table(rows, table_path, checkpoint, table_format, trigger, partition_by=partition_by)
 
 
 def ingest_signals_with_quarantine(spark: SparkSession, topic_location: str, table_path: str,

@@ -127,3 +127,17 @@ def test_approximate_distinct_is_close_and_exact_when_small(spark, data_dir):
     tiny = table.where("signal_ts < '2018-01-01 01:00:00'")
     exact_tiny = {tuple(r) for r in reports.daily_distinct_timestamps(tiny).collect()}
     assert {tuple(r) for r in reports.approx_daily_distinct_timestamps(tiny).collect()} == exact_tiny
+
+
+def test_date_partitioned_table_reads_back_and_prunes(spark, data_dir, scratch):
+    msgs = _messages(spark, data_dir)
+    topic, table, ck = f"{scratch}/topic", f"{scratch}/table", f"{scratch}/ck"
+    _publish(msgs, topic)
+    run_to_end(ingest_signals(spark, topic, table, ck, starting="earliest", trigger=AVAILABLE_NOW,
+                              partition_by=["signal_date"]), 300)
+    landed = read_signals_table(spark, table)
+    assert _rows(landed) == _rows(decode_messages(msgs))
+    june = reports.hourly_signal_average(landed.where("signal_date BETWEEN '2018-06-01' AND '2018-06-30'"))
+    plan = june._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "PartitionFilters: [isnotnull(signal_date" in plan
