@@ -294,8 +294,7 @@ def stream_daily_distinct_timestamps(spark, base_dir):
     """Keep distinct reading times per day in streaming state; return the latest result."""
     run = run_folder(spark, "live_daily_distinct")
     source = stream_table(spark, table_path(base_dir, "signal_records"))
-    q = stream_versions(live.live_daily_distinct_timestamps(source), f"{run}/result", f"{run}/checkpoint",
-                        trigger=AVAILABLE_NOW)
+    q = live.start_daily_distinct_timestamps(source, f"{run}/result", f"{run}/checkpoint", trigger=AVAILABLE_NOW)
     run_to_end(q, STREAM_TIMEOUT_S)
     return latest_version(spark, f"{run}/result").select("signal_date", "Distinct")
 

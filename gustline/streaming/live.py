@@ -2,17 +2,19 @@
 
 The batch reports are reused on streaming frames. Aggregations keep their
 groups in the checkpoint's state store and write the full result after each
-micro-batch; the distinct count first drops repeated reading times with a
-stateful dedup, whose state is bounded by the number of distinct times, not
-by the number of rows.
+micro-batch. The distinct count is a streaming aggregation by reading time
+(combined map-side, so a time shared by a third of all rows costs one record
+per task) whose state is bounded by the number of distinct times.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from gustline.functions.time import utc_day_start
+from gustline.session import list_folder
 from gustline.plans.messages import decode_messages
 from gustline.plans.reports import generation_indicator, hourly_signal_average, labelled_readings
 
@@ -22,16 +24,43 @@ def live_hourly_signal_average(table_stream: DataFrame) -> DataFrame:
     return hourly_signal_average(table_stream)
 
 
-def live_daily_distinct_timestamps(table_stream: DataFrame) -> DataFrame:
-    """Distinct reading times per UTC day over every row that has arrived.
+def reading_time_sightings(table_stream: DataFrame) -> DataFrame:
+    """Per reading time, the first and last micro-batch time it was seen in.
 
-    Streaming cannot count distinct values directly, so each reading time is
-    kept once by a stateful dedup and the survivors are counted per day; a
-    row arriving weeks late still counts in its own day.
+    Inside a stream current_timestamp is the micro-batch's time, so in update
+    mode a time emitted with first_seen == last_seen is new in that batch.
     """
-    return (table_stream.select("signal_ts").dropDuplicates(["signal_ts"])
-            .groupBy(utc_day_start("signal_ts").alias("signal_date"))
-            .agg(F.count("signal_ts").alias("Distinct")))
+    arrival = F.current_timestamp()
+    return (table_stream.select("signal_ts", arrival.alias("arrival")).groupBy("signal_ts")
+            .agg(F.min("arrival").alias("first_seen"), F.max("arrival").alias("last_seen")))
+
+
+def start_daily_distinct_timestamps(table_stream: DataFrame, folder: str, checkpoint: str,
+                                    trigger: dict | None = None) -> StreamingQuery:
+    """Keep distinct reading times per UTC day current; write the full result after each batch.
+
+    Each batch adds the day counts of its new reading times to the previous
+    result and writes `folder/batch_id=N`. A replayed batch recomputes the
+    same folder from the same predecessor, so restarts do not double count.
+    A row arriving weeks late still counts in its own day.
+    """
+    def fold_in(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new_times = (batch.where(F.col("first_seen") == F.col("last_seen"))
+                     .groupBy(utc_day_start("signal_ts").alias("signal_date"))
+                     .agg(F.count("signal_ts").alias("Distinct")))
+        earlier = [int(n.split("=", 1)[1]) for n in list_folder(spark, folder) if n.startswith("batch_id=")]
+        earlier = [i for i in earlier if i < batch_id]
+        if earlier:
+            previous = spark.read.parquet(f"{folder}/batch_id={max(earlier)}")
+            new_times = (previous.unionByName(new_times).groupBy("signal_date")
+                         .agg(F.sum("Distinct").alias("Distinct")))
+        (new_times.select("signal_date", F.col("Distinct").cast("bigint").alias("Distinct"))
+         .write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}"))
+
+    writer = (reading_time_sightings(table_stream).writeStream.outputMode("update").foreachBatch(fold_in)
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def live_generation_indicator(message_stream: DataFrame) -> DataFrame:

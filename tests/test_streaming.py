@@ -97,18 +97,21 @@ def test_live_reports_equal_batch_reports(spark, data_dir, scratch):
     src = f"{data_dir}/sf0.001/signal_records.parquet"
     table = spark.read.parquet(src)
     folder = f"{scratch}/table"
-    table.where("signal_ts < '2018-07-01' OR signal_ts IS NULL").repartition(2).write.parquet(folder)
+    # Split by producer run: the later runs resend readings whose times the first part already holds.
+    table.where("create_ts < '2018-07-01' OR create_ts IS NULL").repartition(2).write.parquet(folder)
     hourly = stream_versions(live.live_hourly_signal_average(stream_table(spark, folder)),
                              f"{scratch}/hourly", f"{scratch}/ck_h", trigger=AVAILABLE_NOW)
-    daily = stream_versions(live.live_daily_distinct_timestamps(stream_table(spark, folder)),
-                            f"{scratch}/daily", f"{scratch}/ck_d", trigger=AVAILABLE_NOW)
+    daily = live.start_daily_distinct_timestamps(stream_table(spark, folder), f"{scratch}/daily",
+                                                 f"{scratch}/ck_d", trigger=AVAILABLE_NOW)
     run_to_end(hourly, 300), run_to_end(daily, 300)
-    table.where("signal_ts >= '2018-07-01'").repartition(2).write.mode("append").parquet(folder)
-    for name, report, live_report, ck in [("hourly", reports.hourly_signal_average, live.live_hourly_signal_average, "ck_h"),
-                                          ("daily", reports.daily_distinct_timestamps, live.live_daily_distinct_timestamps, "ck_d")]:
-        q = stream_versions(live_report(stream_table(spark, folder)), f"{scratch}/{name}", f"{scratch}/{ck}",
-                            trigger=AVAILABLE_NOW)
-        run_to_end(q, 300)
+    later = table.where("create_ts >= '2018-07-01'")
+    assert later.join(table.where("create_ts < '2018-07-01'"), "signal_ts", "left_semi").count() > 0
+    later.repartition(3).write.mode("append").parquet(folder)
+    run_to_end(stream_versions(live.live_hourly_signal_average(stream_table(spark, folder)), f"{scratch}/hourly",
+                               f"{scratch}/ck_h", trigger=AVAILABLE_NOW), 300)
+    run_to_end(live.start_daily_distinct_timestamps(stream_table(spark, folder, max_files_per_trigger=1),
+                                                    f"{scratch}/daily", f"{scratch}/ck_d", trigger=AVAILABLE_NOW), 300)
+    for name, report in [("hourly", reports.hourly_signal_average), ("daily", reports.daily_distinct_timestamps)]:
         got = latest_version(spark, f"{scratch}/{name}").select(*report(table).columns)
         assert_same_rows(spark_rows(got), spark_rows(report(table)), name)
 
