@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.functions.signals import pack_signals
+from gustline.functions.time import utc_date
 from gustline.plans.messages import decode_messages, message_texts
 from gustline.schemas import MEASURE_COLUMNS, RAW_HEADERS, RAW_TOPIC, SIGNAL_KEYS, SIGNALS_TOPIC
 from gustline.sources.topics import stream_topic
@@ -78,7 +79,7 @@ def typed_envelopes(typed: DataFrame, run_ts=None) -> DataFrame:
     """Envelopes built on the consumer side from typed raw rows: dates, stamps and a decimal map."""
     stamp = F.current_timestamp() if run_ts is None else F.lit(run_ts).cast("timestamp")
     return typed.select(
-        F.to_date("date_time").alias("signal_date"), *MEASURE_COLUMNS,
-        F.to_date(stamp).alias("create_date"), stamp.alias("create_ts"),
+        utc_date("date_time").alias("signal_date"), *MEASURE_COLUMNS,
+        utc_date(stamp).alias("create_date"), stamp.alias("create_ts"),
         F.col("date_time").alias("signal_ts"),
         pack_signals(SIGNAL_KEYS).alias("signals"))
