@@ -17,6 +17,7 @@ from gustline.functions.time import utc_date, utc_day_start, utc_hour, utc_hour_
 from gustline.operators.labels import label_signals
 from gustline.operators.readings import explode_signals, signal_entry, signal_number
 from gustline.schemas import ACTIVE_POWER, SIGNAL_LABELS, THEORETICAL_POWER, WIND_SPEED
+from gustline.session import checkpoint_root
 
 # Precision of the approximate distinct count: 2^14 registers, about 0.8% error.
 HLL_LG_CONFIG_K = 14
@@ -149,14 +150,18 @@ def power_curve_by_wind_speed(table: DataFrame, width: float = 0.5) -> DataFrame
 def daily_missing_slots(table: DataFrame, slot_minutes: int = 10) -> DataFrame:
     """Covered and missing reading slots of each UTC day, days without readings included.
 
-    Slots are deduplicated per day by a partial aggregation, and the day spine
-    comes from the table's first and last day, one row per day.
+    Slots are deduplicated per day by a partial aggregation. The per-day
+    counts (one row per day) are checkpointed to the session's checkpoint
+    folder, so the day spine from the first to the last day and the join run
+    on that small result and the table is scanned once.
     """
     slots_per_day = 24 * 60 // slot_minutes
+    checkpoint_root(table.sparkSession)
     covered = (table.where(F.col("signal_ts").isNotNull())
                .select(utc_slot_start("signal_ts", slot_minutes).alias("slot"))
                .select(utc_date("slot").alias("day"), "slot")
-               .groupBy("day").agg(F.count_distinct("slot").alias("covered_slots")))
+               .groupBy("day").agg(F.count_distinct("slot").alias("covered_slots"))
+               .checkpoint(eager=True))
     spine = (covered.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
              .select(F.explode(F.sequence("lo", "hi")).alias("day")))
     return (spine.join(covered, "day", "left")
