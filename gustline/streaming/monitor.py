@@ -28,9 +28,15 @@ def print_and_keep(stream: DataFrame, checkpoint: str, keep_path: str | None = N
     replayed, so a restart does not repeat them.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if keep_path:
+        if not keep_path:
+            batch.show(num_rows, truncate=False)
+            return
+        batch.persist()
+        try:
             batch.write.mode("overwrite").parquet(f"{keep_path}/batch_id={batch_id}")
-        batch.show(num_rows, truncate=False)
+            batch.show(num_rows, truncate=False)
+        finally:
+            batch.unpersist()
 
     writer = stream.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
