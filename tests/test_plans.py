@@ -40,3 +40,21 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     plan = _formatted(queries.quarantine_bad_messages(spark, base).sparkSession.read.parquet(
         f"{base}/topic_messages.parquet").where("topic = 'turbine-signals'").select("offset"))
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,turbine-signals)]" in plan
+
+
+def test_oversized_dimension_falls_back_to_shuffle_join(spark, data_dir):
+    from gustline.operators.labels import label_signals
+    from gustline.operators.readings import explode_signals
+
+    base = f"{data_dir}/sf0.01"
+    entries = explode_signals(queries.signal_records(spark, base), "signal_ts")
+    names = queries.signal_names(spark, base)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = label_signals(entries, names, max_broadcast_rows=5)
+        plan = _formatted(shuffled)
+        assert "BroadcastHashJoin" not in plan
+        broadcast = label_signals(entries, names)
+        assert sorted(map(str, shuffled.collect())) == sorted(map(str, broadcast.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
