@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.operators import readings as long_readings
 from gustline.plans import audits, messages, reports
 from gustline.schemas import SIGNALS_TOPIC
 from gustline.session import run_folder
@@ -123,8 +124,7 @@ def preview_rows(spark, base_dir, n: int = 20):
 
 
 def explode_signals(spark, base_dir):
-    from gustline.operators.readings import explode_signals as explode
-    return explode(signal_records(spark, base_dir), "signal_ts")
+    return long_readings.explode_signals(signal_records(spark, base_dir), "signal_ts")
 
 
 def read_signals_table(spark, base_dir):
