@@ -13,12 +13,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.components import connected_components
 from gustline.llm.shingles import mixed, shingle_hashes
-from gustline.llm.tables import map_batches, written
+from gustline.llm.groups import pairs_of_blocks, sorted_groups
+from gustline.llm.tables import distinct_documents, document_digest, map_batches, written
 
 BANDS, BAND_ROWS = 28, 7
 #: Shingles whose darts are thrown at a time.
@@ -142,47 +143,27 @@ def similar_links(sets: list[np.ndarray], similarity: float) -> list[tuple[int,
 
 
 def _link_groups(similarity: float):
-    """Rows (group, key, shingles) sorted by group to links between keys."""
+    """Rows (work, key, shingles) sorted by work to links between keys."""
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links(keys, sets):
-            found = similar_links(sets, similarity) if len(keys) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([keys[i] for i, _ in found], pa.int64()), pa.array([keys[j] for _, j in found], pa.int64())], names=["a", "b"])
-        group, keys, sets = None, [], []
-        for batch in batches:
-            for g, key, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-                if g != group:
-                    yield links(keys, sets)
-                    group, keys, sets = g, [], []
-                keys.append(key)
-                sets.append(own.values.to_numpy())
-        yield links(keys, sets)
+        for keys, sets in sorted_groups(batches):
+            found = similar_links([s.values.to_numpy() for s in sets], similarity)
+            yield pa.RecordBatch.from_arrays([pa.array([keys[i].as_py() for i, _ in found], pa.int64()), pa.array([keys[j].as_py() for _, j in found], pa.int64())], names=["a", "b"])
     return linked
 
 
-def pairs_of_blocks(members: DataFrame, group: str, order: str, size: int) -> DataFrame:
-    """`members` with `work`: groups of at most 2 * `size` rows in which every two rows of one `group` meet.
-
-    A group is dealt into blocks by a hash of `order`; each pair of its blocks is one
-    piece of work, so a very large group spreads over many tasks.
-    """
-    counts = written(members.groupBy(group).count().withColumn("blocks", F.ceil(F.col("count") / size).cast("int")).drop("count"), "group_blocks")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return (members.join(counts, group).withColumn("block", F.pmod(F.xxhash64(order), F.col("blocks")).cast("int")).select("*", other)
-            .withColumn("work", F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))).drop("block", "blocks", "other"))
-
-
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5,
-                           id_col: str = "doc_id", text_col: str = "text", extra: dict[str, Column] | None = None) -> DataFrame:
+                           id_col: str = "doc_id", text_col: str = "text", digest: bool = False) -> DataFrame:
     """One row per document: `id_col`, `class_id` (lowest id of its class), `class_size` and `first`, true for one row of each class.
 
     Two texts are linked when the weighted Jaccard similarity of their shingles, words in
     lower case, is at least `similarity`; classes are what links connect. Signatures only
     nominate: texts that share a band fall in one candidate group, and all texts of a group
     are compared exactly. A text of fewer words than a shingle is one shingle. Null and
-    empty texts are alike to nothing. Repeated rows are copies of each other. `extra` adds columns.
+    empty texts are alike to nothing. Repeated rows are copies of each other.
+    `digest` adds `d1` and `d2`, which tell documents apart by id and text.
     """
-    extra = extra or {}
-    ids = F.struct(F.col(id_col).alias("id"), *(c.alias(n) for n, c in extra.items()))
+    digests = document_digest(id_col, text_col) if digest else []
+    ids = F.struct(F.col(id_col).alias("id"), *digests)
     rows = docs.select(F.monotonically_increasing_id().alias("key"), ids.alias("id"), F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
     schema = rows.select("key", "id", F.lit(None).cast("long").alias("same"), F.lit(None).cast("array<long>").alias("bands"), F.lit(None).cast("array<int>").alias("shingles")).schema
     sketches = written(map_batches(rows, _sketch(shingle_words), schema), "sketches")
@@ -203,16 +184,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, shingle_wor
     named = written(named.join(classes, named.lead == classes.node, "left").select("key", "id", F.coalesce("root", "lead").alias("class")), "class_members")
     heads = written(named.groupBy("class").agg(F.min(F.struct("id.id", "key")).alias("head"), F.count(F.lit(1)).alias("class_size")), "classes")
     return named.join(heads, "class").select(F.col("id.id").alias(id_col), F.col("head.id").alias("class_id"), "class_size",
-                                             (F.col("key") == F.col("head.key")).alias("first"), *(F.col(f"id.{n}").alias(n) for n in extra))
+                                             (F.col("key") == F.col("head.key")).alias("first"), *(["id.d1", "id.d2"] if digest else []))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """`docs` with one document of each near-duplicate class, the one with the lowest id."""
-    digest = F.xxhash64(text_col)
-    first = near_duplicate_classes(docs, id_col=id_col, text_col=text_col, extra={"digest": digest}, **options).where("first")
-    first = first.select(F.col(id_col).alias("its_id"), F.col("digest").alias("its_digest"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), digest.alias("digest"))
-    # rows that are equal in both are copies, of which the first stands for all
-    nth = F.row_number().over(Window.partitionBy("id", "digest").orderBy(F.lit(1)))
-    kept = rows.join(first, rows.id.eqNullSafe(first.its_id) & (rows.digest == first.its_digest), "left_semi")
-    return kept.withColumn("nth", nth).where("nth = 1 or row.{} is null".format(text_col)).select("row.*")
+    """`docs` with one document of each near-duplicate class, the one with the lowest id.
+
+    Texts without words are each a class of their own. Rows equal in id and text come once.
+    """
+    first = near_duplicate_classes(docs, id_col=id_col, text_col=text_col, digest=True, **options).where("first").select("d1", "d2")
+    return distinct_documents(docs, id_col, text_col).join(first, ["d1", "d2"], "left_semi").select("row.*")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm import language_id, line_quality, mixing, near_duplicates, piece_encoding, token_counts
+from gustline.llm import language_id, line_dedup, line_quality, mixing, near_duplicates, piece_encoding, token_counts
 from gustline.llm.tables import read_table
 
 
@@ -16,6 +16,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every document that repeat earlier ones, exactly or within two edits."""
+    return line_dedup.find_repeated_lines(read_table(spark, folder, "documents"))
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicate_classes(read_table(spark, folder, "documents"))

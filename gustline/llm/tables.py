@@ -8,8 +8,9 @@ import tempfile
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.session import run_folder
@@ -53,3 +54,25 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def document_digest(id_col: str, text_col: str) -> list[Column]:
+    """`d1`, `d2`: 96 bits that tell documents apart by id and text; null in either counts as a value."""
+    return [F.xxhash64(F.col(id_col), F.col(text_col)).alias("d1"), F.hash(F.col(text_col), F.col(id_col)).alias("d2")]
+
+
+def distinct_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """`row`, `d1`, `d2` of each document; rows equal in id and text come once."""
+    rows = docs.select(F.struct("*").alias("row"), *document_digest(id_col, text_col))
+    nth = F.row_number().over(Window.partitionBy("d1", "d2").orderBy(F.lit(1)))
+    return rows.withColumn("nth", nth).where("nth = 1").drop("nth")
+
+
+def batches_of(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+    """`batch` in parts whose texts in `column` have about `size` bytes, one text at least."""
+    offsets = np.frombuffer(batch.column(column).buffers()[1], np.int32)[batch.column(column).offset:][:batch.num_rows + 1].astype(np.int64)
+    at = 0
+    while at < batch.num_rows:
+        to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, "right")) - 1)
+        yield batch.slice(at, to - at)
+        at = to
