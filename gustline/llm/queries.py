@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm import language_id, line_dedup, line_quality, mixing, near_duplicates, piece_encoding, token_counts
+from gustline.llm import language_id, license_scan, line_dedup, line_quality, mixing, near_duplicates, piece_encoding, token_counts
 from gustline.llm.tables import read_table
 
 
@@ -36,6 +36,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return line_quality.rate_documents(read_table(spark, folder, "documents"))
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of sources by weight takes."""
     return mixing.mix_sized(read_table(spark, folder, "documents"))
