@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gustline.llm.edit_distance import within_distance
 from gustline.llm.groups import pairs_of_blocks, sorted_groups
-from gustline.llm.shingles import mixed, span_hashes
+from gustline.llm.shingles import mixed, prefix_sums, span_hashes
 from gustline.llm.tables import batches_of, distinct_documents, document_digest, map_batches, written
 
 MAX_EDITS, MIN_CHARS = 2, 20
@@ -42,7 +42,7 @@ def _lines(texts: pa.StringArray, min_chars: int) -> tuple[np.ndarray, np.ndarra
     return codes, starts[long], ends[long], owner[long], number[long]
 
 
-def segment_keys(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> np.ndarray:
+def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> np.ndarray:
     """Keys of each line (lines x keys): first its own `edits` + 1 segments, then its probes; -1 where a probe doesn't fit."""
     own, probes = [], []
     for shorter in range(edits + 1):
@@ -58,7 +58,7 @@ def segment_keys(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits:
                 fits = (begin >= starts) & (begin + size <= ends) & (length > 0)
                 begin = np.where(fits, begin, starts)
                 place = (length * (edits + 1) + i).astype(np.uint64)
-                key = mixed(span_hashes(codes, begin, begin + np.where(fits, size, 0)) ^ place * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+                key = mixed(span_hashes(sums, begin, begin + np.where(fits, size, 0)) ^ place * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
                 (own if shorter == shift == 0 else probes).append(np.where(fits, key, -1))
     return np.stack(own + probes, axis=1)
 
@@ -68,11 +68,12 @@ def _keyed(edits: int, min_chars: int):
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in batches_of(b, 2, _BYTES)):
             codes, starts, ends, owner, number = _lines(batch.column(2), min_chars)
-            keys = segment_keys(codes, starts, ends, edits)
+            sums = prefix_sums(codes)
+            keys = segment_keys(sums, starts, ends, edits)
             bounds = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1])
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)), pa.array(number.astype(np.int32)),
-                pa.array(span_hashes(codes, starts, ends).view(np.int64)), pa.array((ends - starts).astype(np.int32)),
+                pa.array(span_hashes(sums, starts, ends).view(np.int64)), pa.array((ends - starts).astype(np.int32)),
                 pa.ListArray.from_arrays(bounds, pa.array(keys.reshape(-1)))], names=["key", "id", "number", "line", "chars", "keys"])
     return keyed
 
@@ -82,7 +83,7 @@ def _texts_of(known: np.ndarray, min_chars: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in batches_of(b, 0, _BYTES)):
             codes, starts, ends, _, _ = _lines(batch.column(0), min_chars)
-            lines = span_hashes(codes, starts, ends)
+            lines = span_hashes(prefix_sums(codes), starts, ends)
             bits = lines % np.uint64(_FILTER_BITS)
             hit = np.flatnonzero((known[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1))
             yield pa.RecordBatch.from_arrays([pa.array(lines[hit].view(np.int64)), pa.array(

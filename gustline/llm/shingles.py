@@ -30,10 +30,15 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return powers(_BASE), powers(_INVERSE)
 
 
-def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each span of `symbols`; equal spans have equal hashes wherever they lie."""
-    up, down = _powers(max(20, int(len(symbols) + 1).bit_length()))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * up[:len(symbols)])])
+def prefix_sums(symbols: np.ndarray) -> np.ndarray:
+    """Sums from which `span_hashes` gets the hash of any span of `symbols`."""
+    up, _ = _powers(max(20, int(len(symbols) + 1).bit_length()))
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * up[:len(symbols)])])
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span; equal spans have equal hashes wherever they lie."""
+    _, down = _powers(max(20, len(sums).bit_length()))
     return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
@@ -56,7 +61,7 @@ def word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.empty(len(starts), np.uint64)
     for at in range(0, len(starts), _BLOCK):
         s, e = starts[at:at + _BLOCK], ends[at:at + _BLOCK]
-        hashes[at:at + _BLOCK] = span_hashes(raw[s[0]:e[-1]], s - s[0], e - s[0])
+        hashes[at:at + _BLOCK] = span_hashes(prefix_sums(raw[s[0]:e[-1]]), s - s[0], e - s[0])
     return hashes, np.searchsorted(starts, bounds)
 
 
