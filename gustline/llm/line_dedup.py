@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.edit_distance import within_distance
@@ -149,9 +149,10 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
 
     # lines that meet: rows of one key, one of them at least indexed under it
     keys = firsts.select("line", F.posexplode("keys").alias("nth", "segment")).where("segment != -1").select("segment", (F.col("nth") > max_edits).alias("probe"), "line")
-    shared = keys.groupBy("segment").agg(F.min("probe").alias("probe"), F.min("line").alias("low"), F.max("line").alias("high")).where("not probe and low < high").select("segment")
-    shared = written(shared, "shared_segments")
-    meeting = written(keys.join(shared, "segment").select("segment", "line").distinct(), "meeting_lines")
+    under = Window.partitionBy("segment").orderBy("probe", "line")
+    meeting = (keys.withColumn("indexed", ~F.min("probe").over(under)).withColumn("others", F.coalesce(F.lag("line").over(under), F.lead("line").over(under)))
+               .where("indexed and others is not null").select("segment", "line").distinct())
+    meeting = written(meeting, "meeting_lines")
     texts = map_batches(docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")), _texts_of(_filter_of(meeting), min_chars), "line long, codes binary")
     texts = written(texts.join(meeting.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.any_value("codes").alias("codes")).join(firsts.select("line", "first"), "line"), "line_texts")
     work = pairs_of_blocks(meeting, "segment", "line", _GROUP).select("work", "line").join(texts, "line")
