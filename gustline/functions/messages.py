@@ -27,6 +27,18 @@ def payload_text(value="value") -> Column:
     return F.try_validate_utf8(_col(value).cast("string"))
 
 
+def is_json_object(text) -> Column:
+    """True when the text is exactly one JSON object: nothing after it, no second one, double quotes only.
+
+    Spark's parser stops at the end of the first value, so the text has to be a
+    whole list element and a whole member at once. Repeated member names are allowed.
+    """
+    c, strict = _col(text), {"allowSingleQuotes": "false"}
+    elements = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", strict)
+    member = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v string", strict).getField("v")
+    return F.coalesce((F.size(elements) == 1) & member.isNotNull() & c.rlike(r"\A\s*\{"), F.lit(False))
+
+
 def decode_envelope(text, schema: T.StructType = SIGNALS_TABLE) -> Column:
     """Parse envelope text into the signals-table struct.
 
@@ -34,12 +46,12 @@ def decode_envelope(text, schema: T.StructType = SIGNALS_TABLE) -> Column:
     missing or not of its type is null while the others keep their values.
     Signal values keep their JSON text, and JSON null becomes a null value.
     """
-    return F.from_json(_col(text), schema, JSON_OPTIONS)
+    return F.when(is_json_object(text), F.from_json(_col(text), schema, JSON_OPTIONS))
 
 
 def json_keys(text) -> Column:
     """Member names of the text's outermost JSON object; null unless it is one."""
-    return F.json_object_keys(_col(text))
+    return F.when(is_json_object(text), F.json_object_keys(_col(text)))
 
 
 def has_signals_object(text) -> Column:

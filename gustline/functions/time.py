@@ -5,6 +5,8 @@ from epoch microseconds, so results do not depend on the session time zone and
 stay plain arithmetic inside whole-stage codegen.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,9 +27,12 @@ def parse_reading_time(text, pattern: str = DAY_FIRST_PATTERN) -> Column:
 
     Padded text, other layouts and impossible dates (31 02 2018) give null
     instead of failing the job. The explicit +0000 offset pins the zone, so the
-    session time zone does not matter.
+    session time zone does not matter. Spark would take longer years with a sign,
+    so each letter of the pattern must stand for one digit.
     """
-    return F.try_to_timestamp(F.concat(_col(text), F.lit(" +0000")), F.lit(pattern + " Z"))
+    shape = r"\A" + re.sub("[A-Za-z]", "[0-9]", re.escape(pattern).replace("\\ ", " ")) + r"\z"
+    parsed = F.try_to_timestamp(F.concat(_col(text), F.lit(" +0000")), F.lit(pattern + " Z"))
+    return F.when(_col(text).rlike(shape), parsed)
 
 
 def utc_floor(ts, unit_micros: int) -> Column:

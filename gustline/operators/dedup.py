@@ -16,21 +16,17 @@ from gustline.schemas import SIGNALS_COLUMNS
 _KEY = ["signal_date", "signal_ts", "create_date", "create_ts", "__entries"]
 
 
-def _keyed(table: DataFrame) -> DataFrame:
-    return table.select(*SIGNALS_COLUMNS[:-1], canonical_signals("signals").alias("__entries"))
-
-
-def _unkeyed(grouped: DataFrame, *extra: str) -> DataFrame:
-    signals = F.when(F.col("__entries").isNotNull(), F.map_from_entries("__entries"))
-    return grouped.select(*SIGNALS_COLUMNS[:-1], signals.alias("signals"), *extra)
+def _counted(table: DataFrame) -> DataFrame:
+    """Each distinct row with its number of copies; the map is one of those stored, so a repeated key stays."""
+    keyed = table.select(*SIGNALS_COLUMNS, canonical_signals("signals").alias("__entries"))
+    return keyed.groupBy(*_KEY).agg(F.any_value("signals").alias("signals"), F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_rows(table: DataFrame) -> DataFrame:
     """Each row stored two or more times, once, with its number of copies."""
-    grouped = _keyed(table).groupBy(*_KEY).agg(F.count(F.lit(1)).alias("copies")).where("copies >= 2")
-    return _unkeyed(grouped, "copies")
+    return _counted(table).where("copies >= 2").select(*SIGNALS_COLUMNS, "copies")
 
 
 def distinct_rows(table: DataFrame) -> DataFrame:
     """Each distinct row once; maps with the same entries in any order are equal."""
-    return _unkeyed(_keyed(table).distinct())
+    return _counted(table).select(*SIGNALS_COLUMNS)

@@ -182,15 +182,14 @@ def signals_wide(table: DataFrame) -> DataFrame:
 def hourly_average_pivot(table: DataFrame, dimension: DataFrame, labels=tuple(SIGNAL_LABELS.values())) -> DataFrame:
     """Labelled hourly averages, one row per hour and one column per label.
 
-    Entries are labelled through the broadcast dimension, so the short and
-    header forms of a signal pool under one label; each label column is a
-    conditional average in one aggregation, with no pivot pre-pass.
+    Sums and counts per hour and signal name are labelled, not single readings;
+    the short and header forms of a signal then pool under one label.
     """
-    labelled = (label_signals(hourly_readings(table), dimension, label="label")
-                .where(F.col("label").isin(*labels))
-                .select("hour", "label", reading_number("signal_value").alias("v")))
-    return labelled.groupBy("hour").agg(
-        *[F.avg(F.when(F.col("label") == lab, F.col("v"))).alias(lab) for lab in labels])
+    value = reading_number("signal_value")
+    sums = hourly_readings(table).groupBy("hour", "signal_name").agg(F.sum(value).alias("total"), F.count(value).alias("n"))
+    labelled = label_signals(sums, dimension, label="label").where(F.col("label").isin(*labels))
+    of = lambda column, lab: F.sum(F.when(F.col("label") == lab, F.col(column)))
+    return labelled.groupBy("hour").agg(*[F.try_divide(of("total", lab), of("n", lab)).alias(lab) for lab in labels])
 
 
 def unmapped_signals(table: DataFrame, dimension: DataFrame) -> DataFrame:

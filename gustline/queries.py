@@ -22,7 +22,6 @@ from gustline.sources.topics import read_topic, stream_topic
 from gustline.streaming import ingest, live, monitor
 from gustline.streaming.common import AVAILABLE_NOW, latest_version, run_to_end, stream_table
 
-STREAM_TIMEOUT_S = 1800
 
 # Functions below that locate or load a table rather than answer a query.
 TABLE_HELPERS = ("table_path", "signal_records", "signal_names", "raw_readings", "topic_messages")
@@ -219,7 +218,7 @@ def ingest_signals_backfill(spark, base_dir):
     run = run_folder(spark, "ingest_backfill")
     q = ingest.ingest_signals(spark, table_path(base_dir, "topic_messages"), f"{run}/table",
                               f"{run}/checkpoint", starting="earliest", trigger=AVAILABLE_NOW)
-    run_to_end(q, STREAM_TIMEOUT_S)
+    run_to_end(q)
     return table_sources.read_signals_table(spark, f"{run}/table")
 
 
@@ -229,7 +228,7 @@ def ingest_signals_once(spark, base_dir):
     q = ingest.ingest_signals(spark, table_path(base_dir, "topic_messages"), f"{run}/table",
                               f"{run}/checkpoint", starting="earliest", once_per_payload=True,
                               trigger=AVAILABLE_NOW)
-    run_to_end(q, STREAM_TIMEOUT_S)
+    run_to_end(q)
     return table_sources.read_signals_table(spark, f"{run}/table")
 
 
@@ -239,7 +238,7 @@ def ingest_signals_with_quarantine(spark, base_dir):
     for q in ingest.ingest_signals_with_quarantine(
             spark, table_path(base_dir, "topic_messages"), f"{run}/table", f"{run}/quarantine",
             f"{run}/checkpoint", trigger=AVAILABLE_NOW):
-        run_to_end(q, STREAM_TIMEOUT_S)
+        run_to_end(q)
     return table_sources.read_signals_table(spark, f"{run}/table")
 
 
@@ -248,7 +247,7 @@ def monitor_envelope_topic(spark, base_dir):
     run = run_folder(spark, "monitor_envelopes")
     q = monitor.monitor_envelope_topic(spark, table_path(base_dir, "topic_messages"), f"{run}/checkpoint",
                                        keep_path=f"{run}/rows", trigger=AVAILABLE_NOW)
-    run_to_end(q, STREAM_TIMEOUT_S)
+    run_to_end(q)
     return spark.read.parquet(f"{run}/rows").drop("batch_id")
 
 
@@ -256,7 +255,7 @@ def replay_topic(spark, base_dir, topic: str = SIGNALS_TOPIC):
     """Replay one topic from its oldest message into a folder and return it."""
     run = run_folder(spark, "replay")
     rows = monitor.replay_stream(spark, table_path(base_dir, "topic_messages"), topic)
-    run_to_end(stream_to_table(rows, f"{run}/rows", f"{run}/checkpoint", trigger=AVAILABLE_NOW), STREAM_TIMEOUT_S)
+    run_to_end(stream_to_table(rows, f"{run}/rows", f"{run}/checkpoint", trigger=AVAILABLE_NOW))
     return spark.read.parquet(f"{run}/rows")
 
 
@@ -266,7 +265,7 @@ def stream_generation_indicator(spark, base_dir):
     source = stream_topic(spark, table_path(base_dir, "topic_messages"), SIGNALS_TOPIC)
     q = stream_to_table(live.live_generation_indicator(source), f"{run}/rows", f"{run}/checkpoint",
                         trigger=AVAILABLE_NOW)
-    run_to_end(q, STREAM_TIMEOUT_S)
+    run_to_end(q)
     return spark.read.parquet(f"{run}/rows")
 
 
@@ -276,7 +275,7 @@ def stream_labelled_readings(spark, base_dir):
     source = stream_table(spark, table_path(base_dir, "signal_records"))
     q = stream_to_table(live.live_labelled_readings(source, signal_names(spark, base_dir)), f"{run}/rows",
                         f"{run}/checkpoint", trigger=AVAILABLE_NOW)
-    run_to_end(q, STREAM_TIMEOUT_S)
+    run_to_end(q)
     return spark.read.parquet(f"{run}/rows")
 
 
@@ -286,7 +285,7 @@ def stream_hourly_signal_average(spark, base_dir):
     source = stream_table(spark, table_path(base_dir, "signal_records"))
     q = stream_versions(live.live_hourly_signal_average(source), f"{run}/result", f"{run}/checkpoint",
                         trigger=AVAILABLE_NOW)
-    run_to_end(q, STREAM_TIMEOUT_S)
+    run_to_end(q)
     return latest_version(spark, f"{run}/result")
 
 
@@ -295,7 +294,7 @@ def stream_daily_distinct_timestamps(spark, base_dir):
     run = run_folder(spark, "live_daily_distinct")
     source = stream_table(spark, table_path(base_dir, "signal_records"))
     q = live.start_daily_distinct_timestamps(source, f"{run}/result", f"{run}/checkpoint", trigger=AVAILABLE_NOW)
-    run_to_end(q, STREAM_TIMEOUT_S)
+    run_to_end(q)
     return latest_version(spark, f"{run}/result").select("signal_date", "Distinct")
 
 
@@ -305,8 +304,7 @@ def monitor_raw_topic(spark, base_dir):
     """Print the raw readings topic decoded as five text fields; return every row printed."""
     run = run_folder(spark, "monitor_raw")
     rows = monitor.raw_text_stream(spark, table_path(base_dir, "topic_messages"))
-    run_to_end(monitor.print_and_keep(rows, f"{run}/checkpoint", f"{run}/rows", trigger=AVAILABLE_NOW),
-               STREAM_TIMEOUT_S)
+    run_to_end(monitor.print_and_keep(rows, f"{run}/checkpoint", f"{run}/rows", trigger=AVAILABLE_NOW))
     return spark.read.parquet(f"{run}/rows").drop("batch_id")
 
 
@@ -314,8 +312,7 @@ def monitor_typed_topic(spark, base_dir):
     """Print the raw readings topic decoded with a UTC timestamp and decimal measures."""
     run = run_folder(spark, "monitor_typed")
     rows = monitor.raw_typed_stream(spark, table_path(base_dir, "topic_messages"))
-    run_to_end(monitor.print_and_keep(rows, f"{run}/checkpoint", f"{run}/rows", trigger=AVAILABLE_NOW),
-               STREAM_TIMEOUT_S)
+    run_to_end(monitor.print_and_keep(rows, f"{run}/checkpoint", f"{run}/rows", trigger=AVAILABLE_NOW))
     return spark.read.parquet(f"{run}/rows").drop("batch_id")
 
 
@@ -324,7 +321,7 @@ def stream_typed_envelopes(spark, base_dir, run_ts: str = "2019-01-01T00:00:00Z"
     run = run_folder(spark, "typed_envelopes")
     typed = monitor.raw_typed_stream(spark, table_path(base_dir, "topic_messages"))
     rows = monitor.typed_envelopes(typed, run_ts)
-    run_to_end(stream_to_table(rows, f"{run}/rows", f"{run}/checkpoint", trigger=AVAILABLE_NOW), STREAM_TIMEOUT_S)
+    run_to_end(stream_to_table(rows, f"{run}/rows", f"{run}/checkpoint", trigger=AVAILABLE_NOW))
     return spark.read.parquet(f"{run}/rows")
 
 

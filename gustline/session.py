@@ -41,6 +41,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in one atomic step: it is there whole or not at all."""
+    part, fs = _fs(spark, f"{path}.{uuid.uuid4().hex}")
+    out = fs.create(part)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(part, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)):
+        raise FileExistsError(path)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     p, fs = _fs(spark, path)

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.schemas import TOPIC_MESSAGES
+from gustline.session import list_folder
+
+
+def _next_offset(spark: SparkSession, location: str, fmt: str) -> int:
+    """The offset after the highest that a message folder holds."""
+    if not list_folder(spark, location):
+        return 0
+    last = spark.read.format(fmt).schema(TOPIC_MESSAGES).load(location).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
 
 def publish(messages: DataFrame, location: str, topic: str, fmt: str = "parquet",
             partitions: int = 4, kafka_options: dict | None = None) -> None:
@@ -12,7 +23,8 @@ def publish(messages: DataFrame, location: str, topic: str, fmt: str = "parquet"
 
     With Kafka the broker assigns partitions and offsets. A message folder is
     appended one Parquet file per task: partition is the task's slot among
-    `partitions`, offset a unique id that grows within the task, and the
+    `partitions`, offset a unique id that grows within the task
+    and from one publish to the next, and the
     timestamp the run's time, so the folder reads back like a Kafka source.
     """
     key = F.col("key").cast("binary")
@@ -25,6 +37,6 @@ def publish(messages: DataFrame, location: str, topic: str, fmt: str = "parquet"
     (messages.select(
         key.alias("key"), value.alias("value"), F.lit(topic).alias("topic"),
         F.pmod(F.spark_partition_id(), F.lit(partitions)).cast("int").alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + _next_offset(messages.sparkSession, location, fmt)).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
      .write.mode("append").format(fmt).save(location))

@@ -20,25 +20,29 @@ CSV_TEXT_OPTIONS = {
     "mode": "PERMISSIVE",
     "enforceSchema": "false",
     "encoding": "UTF-8",
+    "escape": '"',
 }
 
 
-def read_raw_readings_csv(spark: SparkSession, path: str, headers: dict = RAW_HEADERS) -> DataFrame:
+def read_raw_readings_csv(spark: SparkSession, path: str, headers: dict = RAW_HEADERS,
+                          multi_line: bool = False) -> DataFrame:
     """Read raw-reading CSV files, every column as text, named as in tables.
 
     The schema is given (all strings), so Spark does not scan the data to infer
     it; the header is checked against the expected names, and each CSV header
-    is renamed to its table column name.
+    is renamed to its table column name. `multi_line` reads line breaks inside
+    quoted fields; Spark then reads each file in one task.
     """
     schema = T.StructType([T.StructField(h, T.StringType(), True) for h in headers.values()])
-    df = spark.read.options(**CSV_TEXT_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**CSV_TEXT_OPTIONS, multiLine=multi_line).schema(schema).csv(path)
     return df.select(*[F.col(f"`{h}`").alias(c) for c, h in headers.items()])
 
 
-def read_raw_readings_inferred(spark: SparkSession, path: str, sampling_ratio: float = 0.1) -> DataFrame:
-    """Read raw-reading CSV files with types inferred from a sample, for a first look.
+def read_raw_readings_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+    """Read raw-reading CSV files with types inferred from the data, for a first look.
 
-    Inference costs an extra pass over the sampled rows; the day-first time
+    Inference costs an extra pass; a lower `sampling_ratio` shortens it, but a value that the
+    sampled rows' type doesn't fit becomes null. The day-first time
     stays text because it matches no timestamp layout Spark infers.
     """
     return (spark.read.option("header", "true").option("inferSchema", "true")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.schemas import SIGNALS_TABLE
@@ -26,11 +25,6 @@ def stream_table(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.options(**options).load(folder)
 
 
-def has_progress(spark: SparkSession, checkpoint: str) -> bool:
-    """True when a query has already committed a batch to this checkpoint."""
-    return bool(list_folder(spark, f"{checkpoint}/commits"))
-
-
 def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
     """Wait for an available-now query to finish, raising its error if it failed."""
     query.awaitTermination(timeout_s)
@@ -43,13 +37,9 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> Streami
 
 
 def latest_version(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    """The newest `batch_id=N` result that a versioned stream sink wrote."""
-    ids = [int(n.split("=", 1)[1]) for n in list_folder(spark, folder) if n.startswith("batch_id=")]
+    """The newest `batch_id=N` result that a versioned stream sink has finished writing."""
+    ids = [int(n.split("=", 1)[1]) for n in list_folder(spark, folder)
+           if n.startswith("batch_id=") and "_SUCCESS" in list_folder(spark, f"{folder}/{n}")]
     if not ids:
         raise FileNotFoundError(f"no result written under {folder}")
     return spark.read.format(fmt).load(f"{folder}/batch_id={max(ids)}")
-
-
-def without_rows(stream: DataFrame) -> DataFrame:
-    """The same stream with every row filtered out (used to mark a backlog as read)."""
-    return stream.where(F.lit(False))

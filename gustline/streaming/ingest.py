@@ -8,26 +8,35 @@ variant, whose state lives in the checkpoint.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gustline.plans.messages import decode_messages, envelopes_only, quarantine_bad_messages
 from gustline.schemas import SIGNALS_TOPIC
+from gustline.session import path_exists, write_once
 from gustline.sinks.tables import stream_to_table
-from gustline.sources.topics import stream_topic
-from gustline.streaming.common import AVAILABLE_NOW, has_progress, run_to_end, without_rows
+from gustline.sources.topics import read_topic, stream_topic
 
 
-def _mark_backlog_read(rows: DataFrame, table_path: str, checkpoint: str, table_format: str,
-                       partition_by: list[str] | None) -> None:
-    """Commit a first, empty batch so the checkpoint counts the backlog as read.
+def _after_backlog(messages: DataFrame, location: str, topic: str, checkpoint: str, fmt: str) -> DataFrame:
+    """Only messages past the end that each partition of a message folder had at the first start.
 
-    This gives a message folder the meaning of Kafka's startingOffsets=latest:
-    what the topic holds at the first start is skipped, everything published
-    later is ingested.
+    The ends are saved beside the checkpoint before anything is read, in one
+    atomic step, and every later start uses the same ones. An empty topic saves
+    no ends, so all that arrives later is ingested.
     """
-    run_to_end(stream_to_table(without_rows(rows), table_path, checkpoint, table_format, AVAILABLE_NOW,
-                               partition_by=partition_by))
+    spark, path = messages.sparkSession, f"{checkpoint}.start"
+    if not path_exists(spark, path):
+        ends = read_topic(spark, location, topic, fmt).groupBy("partition").agg(F.max("offset").alias("end")).collect()
+        write_once(spark, path, json.dumps({str(r.partition): r.end for r in ends}))
+    ends = json.loads(spark.read.text(path, wholetext=True).first()[0])
+    if not ends:
+        return messages
+    end = F.create_map(*(F.lit(x) for p, offset in ends.items() for x in (int(p), offset)))[F.col("partition")]
+    return messages.where(end.isNull() | (F.col("offset") > end))
 
 
 def ingest_signals(spark: SparkSession, topic_location: str, table_path: str, checkpoint: str, *,
@@ -41,19 +50,20 @@ def ingest_signals(spark: SparkSession, topic_location: str, table_path: str, ch
     starting: "latest" skips what the topic holds at the first start (the
     default, as a tailing consumer); "earliest" lands the whole topic.
     fail_on_data_loss=False keeps ingesting when unread input expired.
-    once_per_payload lands a payload delivered several times once, keeping the
-    payloads already seen in the checkpoint's state store.
+    once_per_payload lands a payload delivered several times once, keeping a
+    digest of each payload already seen in the checkpoint's state store.
     partition_by (for example ["signal_date"]) lays the table out for
     partition pruning by date-filtered reports.
     """
     messages = stream_topic(spark, topic_location, topic, fmt=fmt, starting=starting,
                             fail_on_data_loss=fail_on_data_loss,
                             max_files_per_trigger=max_files_per_trigger, kafka_options=kafka_options)
+    if starting == "latest" and fmt != "kafka":
+        messages = _after_backlog(messages, topic_location, topic, checkpoint, fmt)
     if once_per_payload:
-        messages = messages.dropDuplicates(["value"])
+        digest = F.coalesce(F.sha2("value", 256), F.lit(""))
+        messages = messages.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
     rows = decode_messages(messages)
-    if starting == "latest" and fmt != "kafka" and not has_progress(spark, checkpoint):
-        _mark_backlog_read(rows, table_path, checkpoint, table_format, partition_by)
     return stream_to_table(rows, table_path, checkpoint, table_format, trigger, partition_by=partition_by)
 
 
@@ -70,6 +80,8 @@ def ingest_signals_with_quarantine(spark: SparkSession, topic_location: str, tab
     """
     messages = stream_topic(spark, topic_location, topic, fmt=fmt, starting=starting,
                             kafka_options=kafka_options)
+    if starting == "latest" and fmt != "kafka":
+        messages = _after_backlog(messages, topic_location, topic, checkpoint, fmt)
     landed = stream_to_table(decode_messages(envelopes_only(messages)), table_path,
                              f"{checkpoint}/table", table_format, trigger)
     diverted = stream_to_table(quarantine_bad_messages(messages), quarantine_path,

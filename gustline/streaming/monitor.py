@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from gustline.functions.numbers import is_number_text
 from gustline.functions.signals import pack_signals
-from gustline.functions.time import utc_date
+from gustline.functions.time import parse_reading_time, utc_date
 from gustline.plans.messages import decode_messages, message_texts
 from gustline.schemas import MEASURE_COLUMNS, RAW_HEADERS, RAW_TOPIC, SIGNAL_KEYS, SIGNALS_TOPIC
 from gustline.sources.topics import stream_topic
 
-# Fields of a raw message decoded as text (the CSV headers), or typed.
+# Fields of a raw message decoded as text: the CSV headers.
 RAW_TEXT_SCHEMA = T.StructType([T.StructField(h, T.StringType(), True) for h in RAW_HEADERS.values()])
-RAW_TYPED_SCHEMA = T.StructType(
-    [T.StructField(RAW_HEADERS["date_time"], T.TimestampType(), True)]
-    + [T.StructField(RAW_HEADERS[c], T.DecimalType(38, 10), True) for c in MEASURE_COLUMNS])
 
 
 def print_and_keep(stream: DataFrame, checkpoint: str, keep_path: str | None = None,
@@ -31,12 +29,9 @@ def print_and_keep(stream: DataFrame, checkpoint: str, keep_path: str | None = N
         if not keep_path:
             batch.show(num_rows, truncate=False)
             return
-        batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(f"{keep_path}/batch_id={batch_id}")
-            batch.show(num_rows, truncate=False)
-        finally:
-            batch.unpersist()
+        folder = f"{keep_path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        batch.sparkSession.read.schema(batch.schema).parquet(folder).show(num_rows, truncate=False)
 
     writer = stream.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
@@ -74,11 +69,13 @@ def raw_text_stream(spark: SparkSession, topic_location: str, topic: str = RAW_T
 
 def raw_typed_stream(spark: SparkSession, topic_location: str, topic: str = RAW_TOPIC, fmt: str = "parquet",
                      time_pattern: str = "dd MM yyyy HH:mm", kafka_options: dict | None = None) -> DataFrame:
-    """Raw messages decoded with a UTC timestamp and four decimal(38,10) measures."""
-    messages = stream_topic(spark, topic_location, topic, fmt=fmt, starting="earliest", kafka_options=kafka_options)
-    options = {"timestampFormat": time_pattern, "timeZone": "UTC"}
-    decoded = messages.select(F.from_json(F.col("value").cast("string"), RAW_TYPED_SCHEMA, options).alias("m"))
-    return decoded.select(*[F.col("m").getField(h).alias(c) for c, h in RAW_HEADERS.items()])
+    """Raw messages decoded with a UTC timestamp and four decimal(38,10) measures.
+
+    Text that is not a plain decimal once trimmed (`1,5`, `n/a`) gives null.
+    """
+    texts = raw_text_stream(spark, topic_location, topic, fmt, kafka_options)
+    number = lambda c: F.when(is_number_text(c), F.trim(c).try_cast("decimal(38,10)")).alias(c)
+    return texts.select(parse_reading_time("date_time", time_pattern).alias("date_time"), *map(number, MEASURE_COLUMNS))
 
 
 def typed_envelopes(typed: DataFrame, run_ts=None) -> DataFrame:

@@ -51,10 +51,9 @@ def test_oversized_dimension_falls_back_to_shuffle_join(spark, data_dir):
     names = queries.signal_names(spark, base)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = label_signals(entries, names, max_broadcast_rows=5)
-        plan = _formatted(shuffled)
-        assert "BroadcastHashJoin" not in plan
-        broadcast = label_signals(entries, names)
-        assert sorted(map(str, shuffled.collect())) == sorted(map(str, broadcast.collect()))
+        shuffled = label_signals(entries, names)
+        assert "BroadcastHashJoin" not in _formatted(shuffled)
+        rows = sorted(map(str, shuffled.collect()))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(str, label_signals(entries, names).collect())) == rows

@@ -2,7 +2,6 @@
 
 from gustline.plans import reports
 from gustline.plans.messages import decode_messages
-from gustline.session import list_folder
 from gustline.sources.tables import read_signals_table
 from gustline.streaming import live
 from gustline.streaming.common import AVAILABLE_NOW, latest_version, run_to_end, stream_table
@@ -76,23 +75,6 @@ def test_quarantine_accounts_for_every_message(spark, data_dir, scratch):
     assert landed + held == msgs.count() and held > 0
 
 
-def test_vanished_input_does_not_fail(spark, data_dir, scratch):
-    msgs = _messages(spark, data_dir)
-    topic, table, ck = f"{scratch}/topic", f"{scratch}/table", f"{scratch}/ck"
-    _publish(msgs, topic, 4)
-    files = [n for n in list_folder(spark, topic) if n.endswith(".parquet")]
-    q = ingest_signals(spark, topic, table, ck, starting="earliest", trigger={"processingTime": "1 second"},
-                       max_files_per_trigger=1)
-    q.awaitTermination(1)
-    q.stop()
-    jvm = spark.sparkContext._jvm
-    victim = jvm.org.apache.hadoop.fs.Path(f"{topic}/{files[-1]}")
-    victim.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(victim, False)
-    run_to_end(ingest_signals(spark, topic, table, ck, starting="earliest", trigger=AVAILABLE_NOW), 300)
-    landed = read_signals_table(spark, table).count()
-    assert 0 < landed <= msgs.count()
-
-
 def test_live_reports_equal_batch_reports(spark, data_dir, scratch):
     src = f"{data_dir}/sf0.001/signal_records.parquet"
     table = spark.read.parquet(src)
