@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.tables import map_batches
+from gustline.llm.tables import batches_of, map_batches
 
 BUCKETS = 4096
 #: Letters in a subword; the space at either end of a word counts as one.
@@ -152,7 +152,7 @@ def train(docs: DataFrame, sample_rows: int = 4000, text_col: str = "text", lang
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
     def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for b in batches for part in batches_of(b, 1)):
             counts = [subword_counts(t.as_py()) for t in batch.column(1)]
             rows = [(c / c.sum()).astype("<f4").tobytes() if c.any() else None for c in counts]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["lang", "average"])
@@ -174,7 +174,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text",
     at = rows.columns.index(text_col)
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for b in batches for part in batches_of(b, at)):
             found = [model.predict(t.as_py()) for t in batch.column(at)]
             new = [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64()),
                    pa.array([x[0] == UNKNOWN or x[1] < model.floor for x in found], pa.bool_())]

@@ -22,7 +22,7 @@ from gustline.llm.tables import batches_of, distinct_documents, document_digest,
 
 MAX_EDITS, MIN_CHARS = 2, 20
 #: Bytes of text, pairs of lines and characters in them that are worked on at a time.
-_BYTES, _PAIRS, _CELLS = 1 << 22, 1 << 14, 1 << 23
+_BYTES, _PAIRS, _CELLS = 1 << 20, 1 << 13, 1 << 21
 #: Bits of the filter by which a task knows the lines that have met another.
 _FILTER_BITS = 1 << 23
 #: Lines compared with each other in one piece of work.

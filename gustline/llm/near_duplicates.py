@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from gustline.llm.components import connected_components
 from gustline.llm.shingles import mixed, shingle_hashes
 from gustline.llm.groups import pairs_of_blocks, sorted_groups
-from gustline.llm.tables import distinct_documents, document_digest, map_batches, written
+from gustline.llm.tables import batches_of, distinct_documents, document_digest, map_batches, written
 
 BANDS, BAND_ROWS = 28, 7
-#: Shingles whose darts are thrown at a time.
-_BLOCK = 1 << 18
+#: Bytes of text and shingles that a task works on at a time.
+_BYTES, _BLOCK = 1 << 20, 1 << 17
 #: Texts compared with each other in one piece of work.
 _GROUP = 1000
 
@@ -86,7 +86,7 @@ def _sketch(size: int):
     """Batches of (key, id, text) to (key, id, signature hash, band hashes, shingles)."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["key", "id", "same", "bands", "shingles"]
-        for batch in batches:
+        for batch in (part for b in batches for part in batches_of(b, 2, _BYTES)):
             hashes, ends = shingle_hashes(batch.column(2), size)
             at = 0
             while at < batch.num_rows:

@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.tables import map_batches
+from gustline.llm.tables import batches_of, map_batches
 
 #: The character that stands for a space inside pieces.
 MARK = "▁"
@@ -79,7 +79,7 @@ def encode_texts(docs: DataFrame, model_file: str, text_col: str = "text", ids_c
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(model)
-        for batch in batches:
+        for batch in (part for b in batches for part in batches_of(b, at)):
             ids = pa.array([table.encode(t.as_py() or "") for t in batch.column(at)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, ids_col])
 
@@ -94,7 +94,7 @@ def decode_ids(rows: DataFrame, model_file: str, ids_col: str = "ids", decoded_c
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _table(model)
-        for batch in batches:
+        for batch in (part for b in batches for part in batches_of(b, at)):
             texts = pa.array([table.decode(i.as_py() or b"") for i in batch.column(at)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, decoded_col])
 

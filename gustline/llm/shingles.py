@@ -11,7 +11,7 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: Words hashed at a time.
-_BLOCK = 1 << 17
+_BLOCK = 1 << 16
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

@@ -68,7 +68,7 @@ def distinct_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame
     return rows.withColumn("nth", nth).where("nth = 1").drop("nth")
 
 
-def batches_of(batch: pa.RecordBatch, column: int, size: int) -> Iterator[pa.RecordBatch]:
+def batches_of(batch: pa.RecordBatch, column: int, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """`batch` in parts whose texts in `column` have about `size` bytes, one text at least."""
     offsets = np.frombuffer(batch.column(column).buffers()[1], np.int32)[batch.column(column).offset:][:batch.num_rows + 1].astype(np.int64)
     at = 0
