@@ -23,9 +23,10 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters and doubtful ones go."""
-    columns = docs.columns
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    return language_id.identify(rows, language_id.train(docs)).where("not rejected").select(*(F.col("row")[c].alias(c) for c in columns))
+    longer = "_" * (1 + max(map(len, docs.columns)))  # so that no name is taken
+    names = {"lang_col": f"{longer}lang", "score_col": f"{longer}score", "rejected_col": f"{longer}rejected"}
+    found = language_id.identify(docs, language_id.train(docs), **names)
+    return found.where(~F.col(names["rejected_col"])).drop(*names.values())
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
