@@ -88,16 +88,23 @@ def likeness(a: Column, b: Column, added: Column) -> Column:
     return F.when(union == 0, F.lit(1.0)).otherwise(common / union)
 
 
+def _dealt(a: Column, b: Column, parts: Column, seed: int, use) -> Column:
+    """`use` of what `a` and `b` hold in each of `parts` parts, dealt by a hash of the digests."""
+    return _let(parts, lambda n: F.transform(F.sequence(F.lit(0), n - 1), lambda part: _let(
+        F.filter(a, lambda d: F.pmod(F.xxhash64(d, F.lit(seed)), n) == part), lambda x: _let(
+            F.filter(b, lambda d: F.pmod(F.xxhash64(d, F.lit(seed)), n) == part), lambda y: use(x, y)))))
+
+
 def difference(a: Column, b: Column) -> Column:
     """Digests that only `a` (`added`) or only `b` has (`removed`), recovered from the tables of their parts.
 
+    Digests are dealt twice, so that the work grows little faster than their number.
     A part that even the larger table can't resolve is compared digest by digest.
     """
-    parts = F.ceil((F.size(a) + F.size(b) + 1) / PART).cast("int")
-    dealt = lambda digests, part: F.filter(digests, lambda d: F.pmod(F.xxhash64(d, F.lit(2)), parts) == part)
+    parts = lambda x, y: F.ceil((F.size(x) + F.size(y) + 1) / PART)
     plain = lambda x, y: F.struct(F.array_except(x, y).alias("added"), F.array_except(y, x).alias("removed"))
-    solved = F.transform(F.sequence(F.lit(0), parts - 1), lambda part: _let(dealt(a, part), lambda x: _let(dealt(b, part), lambda y: F.coalesce(
-        *(peel(subtract(sketch(x, size), sketch(y, size)), size) for size in SIZES), plain(x, y)))))
+    solve = lambda x, y: F.coalesce(*(peel(subtract(sketch(x, size), sketch(y, size)), size) for size in SIZES), plain(x, y))
+    solved = F.flatten(_dealt(a, b, F.ceil(F.sqrt(parts(a, b))).cast("int"), 2, lambda x, y: _dealt(x, y, parts(x, y).cast("int"), 3, solve)))
     return _let(solved, lambda all_parts: F.struct(F.flatten(F.transform(all_parts, lambda p: p["added"])).alias("added"),
                                                    F.flatten(F.transform(all_parts, lambda p: p["removed"])).alias("removed")))
 
