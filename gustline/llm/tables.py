@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import shutil
 import tempfile
@@ -46,9 +47,25 @@ def _send_package(application: str) -> None:
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
-    """`df.mapInArrow`, with this package sent along so that Python workers can import it wherever they run."""
+    """`df.mapInArrow`, with this package sent along so that Python workers can import it wherever they run.
+
+    Workers are used again by later tasks, so each task gives its free memory back when it ends.
+    """
     _send_package(df.sparkSession.sparkContext.applicationId)
-    return df.mapInArrow(function, schema)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return df.mapInArrow(mapped, schema)
+
+
+def release_memory() -> None:
+    """Return memory that Arrow and the C library hold without using it to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
 
 
 def word_count(text: Column) -> Column:
