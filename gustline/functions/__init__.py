@@ -4,6 +4,7 @@ from gustline.functions.bands import BAND_LIMITS, BAND_NAMES, generation_band
 from gustline.functions.messages import (
     decode_envelope,
     encode_json,
+    envelope_fields,
     has_signals_object,
     message_shape,
     payload_text,
@@ -25,7 +26,7 @@ from gustline.functions.time import (
 
 __all__ = [
     "BAND_LIMITS", "BAND_NAMES", "DAY_FIRST_PATTERN", "PLAIN_DECIMAL",
-    "canonical_signals", "decode_envelope", "encode_json", "generation_band",
+    "canonical_signals", "decode_envelope", "encode_json", "envelope_fields", "generation_band",
     "has_signals_object", "is_number_text", "is_unreadable", "message_shape",
     "pack_signals", "parse_reading_time", "payload_text", "quarantine_reason",
     "reading_number", "utc_date", "utc_day_start", "utc_floor", "utc_hour",

@@ -6,8 +6,15 @@ from pyspark.sql import types as T
 
 from gustline.schemas import SIGNALS_TABLE
 
-# Options for decoding envelopes: instants without an offset are read as UTC.
-JSON_OPTIONS = {"timeZone": "UTC", "dateFormat": "yyyy-MM-dd"}
+# Options for decoding envelopes.
+JSON_OPTIONS = {"timeZone": "UTC"}
+
+# How dates and instants must be written in an envelope.
+_DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME_SHAPES = {
+    T.DateType(): rf"\A{_DAY}\z",
+    T.TimestampType(): rf"\A{_DAY}T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\.[0-9]+)?)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})\z",
+}
 
 # Only the member that makes an object an envelope.
 _SIGNALS_ONLY = T.StructType([T.StructField("signals", T.MapType(T.StringType(), T.StringType()), True)])
@@ -40,13 +47,31 @@ def is_json_object(text) -> Column:
 
 
 def decode_envelope(text, schema: T.StructType = SIGNALS_TABLE) -> Column:
-    """Parse envelope text into the signals-table struct.
+    """Parse envelope text into a struct with the fields of `schema`, dates and times still as text.
+
+    Malformed text, arrays and scalars give null; a member that is missing or
+    not of its type is null while the others keep their values. JSON null
+    becomes a null signal value. `envelope_fields` reads the dates and times.
+    """
+    texts = T.StructType([T.StructField(f.name, T.StringType() if f.dataType in _TIME_SHAPES else f.dataType) for f in schema])
+    return F.when(is_json_object(text), F.from_json(_col(text), texts, JSON_OPTIONS))
+
+
+def envelope_fields(decoded: str, schema: T.StructType = SIGNALS_TABLE) -> list[Column]:
+    """The columns of `schema` from a column that `decode_envelope` made.
 
-    Malformed text, arrays and scalars give a row of nulls; a member that is
-    missing or not of its type is null while the others keep their values.
-    Signal values keep their JSON text, and JSON null becomes a null value.
+    Dates must be yyyy-MM-dd and times ISO-8601 with an offset or Z; numbers,
+    bare years and local times are no instants and give null.
     """
-    return F.when(is_json_object(text), F.from_json(_col(text), schema, JSON_OPTIONS))
+    def field(f: T.StructField) -> Column:
+        value, shape = F.col(decoded).getField(f.name), _TIME_SHAPES.get(f.dataType)
+        if not shape:
+            return value.alias(f.name)
+        read = value.try_cast(f.dataType)
+        if f.dataType == T.TimestampType():  # the cast wants seconds
+            read = F.coalesce(read, F.try_to_timestamp(value, F.lit("yyyy-MM-dd'T'HH:mm[XXX][XX]")))
+        return F.when(value.rlike(shape), read).alias(f.name)
+    return [field(f) for f in schema]
 
 
 def json_keys(text) -> Column:

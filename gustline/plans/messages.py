@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.messages import decode_envelope, message_shape, payload_text, quarantine_reason
+from gustline.functions.messages import decode_envelope, envelope_fields, message_shape, payload_text, quarantine_reason
 from gustline.plans.reports import labelled_hourly_average
-from gustline.schemas import SIGNALS_COLUMNS
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -15,8 +14,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     Works on batch and streaming frames alike.
     """
-    return (messages.select(decode_envelope(payload_text("value")).alias("m"))
-            .select(*[F.col(f"m.{c}").alias(c) for c in SIGNALS_COLUMNS]))
+    return messages.select(decode_envelope(payload_text("value")).alias("m")).select(*envelope_fields("m"))
 
 
 def message_texts(messages: DataFrame) -> DataFrame:

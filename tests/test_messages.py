@@ -55,6 +55,18 @@ def test_malformed_payloads_decode_to_null_rows(spark):
     assert full.signals == {"a": "1.5", "b": None}
 
 
+def test_only_dates_and_instants_are_times(spark):
+    # Envelope times made up for the test; the first three name an instant.
+    times = ['"2018-01-01T00:10:00.000Z"', '"2018-01-01T05:40:00+05:30"', '"2018-01-01T00:10Z"',
+             "1514764800", '"2018"', '"2018-01-01T00:10:00"', '"2018-13-01T00:10:00Z"', '" 2018-01-01T00:10:00Z"', "null"]
+    rows = decode_messages(_topic(spark, [f'{{"signal_ts":{t},"signals":{{"a":"1"}}}}' for t in times]))
+    assert [r.t for r in rows.select(F.unix_seconds("signal_ts").alias("t")).collect()] == [1514765400] * 3 + [None] * 6
+    dates = ['"2018-01-31"', '"2018-02-31"', '"2018"', "17532", '"2018-01-31T00:00:00Z"']
+    rows = decode_messages(_topic(spark, [f'{{"signal_date":{d},"signals":{{"a":"1"}}}}' for d in dates])).collect()
+    assert [str(r.signal_date) for r in rows] == ["2018-01-31"] + ["None"] * 4
+    assert all(r.signals == {"a": "1"} for r in rows)
+
+
 def test_quarantine_reasons_and_shapes(spark):
     payloads = ['{"signals":{"a":"1"}}', '{"signals":{}}', '{"Date/Time":"x"}', '{"other":1}', "[1]", "oops", "",
                 None, '{"signals":"text"}']
