@@ -14,9 +14,14 @@ def generation_band(power, limits=BAND_LIMITS, names=BAND_NAMES) -> Column:
     Comparisons run on the value as given (a 32-bit float in the reports), so
     199.999999 rounds to 200 and lands in Medium.
     """
-    p = F.col(power) if isinstance(power, str) else power
-    expr = F.when(p < limits[0], F.lit(names[0]))
-    for lo, hi, name in zip(limits, list(limits[1:]) + [None], names[1:]):
-        cond = p >= lo if hi is None else (p >= lo) & (p < hi)
-        expr = expr.when(cond, F.lit(name))
-    return expr
+    value = F.col(power) if isinstance(power, str) else power
+
+    def band(p: Column) -> Column:
+        expr = F.when(p < limits[0], F.lit(names[0]))
+        for lo, hi, name in zip(limits, list(limits[1:]) + [None], names[1:]):
+            cond = p >= lo if hi is None else (p >= lo) & (p < hi)
+            expr = expr.when(cond, F.lit(name))
+        return expr
+
+    # a one-element array, so that the reading is parsed once and not in each comparison
+    return F.get(F.transform(F.array(value), band), F.lit(0))

@@ -57,3 +57,8 @@ def test_oversized_dimension_falls_back_to_shuffle_join(spark, data_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sorted(map(str, label_signals(entries, names).collect())) == rows
+
+
+def test_bands_parse_each_reading_once(spark, data_dir):
+    plan = queries.generation_indicator(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 1
