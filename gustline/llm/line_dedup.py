@@ -137,8 +137,8 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     earlier, near-repeated when an earlier, different one is within `max_edits` edits;
     both are lists of line numbers from 0. `earlier_docs` holds the ids of the documents
     repeated. `n_lines` counts lines of that length; shorter ones say too little and are
-    left alone. `emptied`: there were such lines and all of them are repeated. Null and
-    empty texts have none. Of repeated rows the first keeps its lines. `digest` adds `d1`
+    left alone. `emptied`: there are repeated lines, and without them only blank ones are
+    left. Null and empty texts have none. Of repeated rows the first keeps its lines. `digest` adds `d1`
     and `d2`, which tell documents apart by id and text.
     """
     ids = F.struct(F.col(id_col).alias("id"), *(document_digest(id_col, text_col) if digest else []))
@@ -168,24 +168,26 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
         F.sort_array(F.collect_list(F.when(~exact & F.col("is_near"), F.col("number")))).alias("near_repeated"),
         F.sort_array(F.collect_set(F.when(exact, F.col("first.id")).when(F.col("is_near"), F.col("near_id")))).alias("earlier_docs"))
     none = F.array().cast("array<int>")
-    out = rows.select("key", "id").join(found, "key", "left")
+    filled = F.regexp_count("text", F.lit(r"(?md)^.*\S"))
+    out = rows.select("key", "id", filled.alias("filled")).join(found, "key", "left")
     return out.select(
         F.col("id.id").alias(id_col), F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("repeated", none).alias("repeated"), F.coalesce("near_repeated", none).alias("near_repeated"),
         F.coalesce("earlier_docs", F.array().cast(out.schema["earlier_docs"].dataType)).alias("earlier_docs"),
-        F.coalesce(F.col("n_lines") == F.size("repeated") + F.size("near_repeated"), F.lit(False)).alias("emptied"), *(["id.d1", "id.d2"] if digest else []))
+        F.coalesce(F.col("filled") <= F.size("repeated") + F.size("near_repeated"), F.lit(False)).alias("emptied"), *(["id.d1", "id.d2"] if digest else []))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """`docs` without the lines found by `find_repeated_lines`, and without documents that it emptied.
+    """`docs` without the lines found by `find_repeated_lines`, and without documents of which only blank lines are left.
 
     Options are those of `find_repeated_lines`. Texts without repeated lines stay exactly as they are,
     null and empty ones too. Rows equal in id and text come once.
     """
     found = find_repeated_lines(docs, id_col=id_col, text_col=text_col, digest=True, **options)
     # equal rows share their digests; the first of them has kept most
-    gone = found.select("d1", "d2", F.struct(F.size("repeated").alias("n"), F.array_union("repeated", "near_repeated").alias("lines"), "emptied").alias("found"))
+    gone = found.select("d1", "d2", F.struct(F.size("repeated").alias("n"), F.array_union("repeated", "near_repeated").alias("lines")).alias("found"))
     gone = gone.groupBy("d1", "d2").agg(F.min("found").alias("found")).where("size(found.lines) > 0")
-    rows = distinct_documents(docs, id_col, text_col).join(gone, ["d1", "d2"], "left").where("found is null or not found.emptied")
+    rows = distinct_documents(docs, id_col, text_col).join(gone, ["d1", "d2"], "left")
     left = F.array_join(F.filter(F.split(F.col("row")[text_col], "\n", -1), lambda x, i: ~F.array_contains("found.lines", i)), "\n")
-    text = F.when(F.col("found").isNull(), F.col("row")[text_col]).otherwise(left)
+    rows = rows.withColumn("left", F.when(F.col("found").isNotNull(), left)).where(r"found is null or left rlike r'\S'")
+    text = F.when(F.col("found").isNull(), F.col("row")[text_col]).otherwise(F.col("left"))
     return rows.select(*(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

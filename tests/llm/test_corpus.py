@@ -110,6 +110,14 @@ def test_repeated_lines_against_all_pairs(spark, documents):
     assert len(texts) == len(set(texts)) == sum(len([x for x in (t or "").split("\n") if len(x) >= 20]) - len(e) - len(n) for (d, t, *_), (e, n) in zip(rows, expected.values()))
 
 
+def test_only_documents_without_text_left_are_removed(spark):
+    a, b = "this line stands in several documents", "and so does this other one, word for word"
+    rows = [(1, f"{a}\n{b}"), (2, f"{a}\nown verse\n{b}\n\nits end"), (3, f"{b}\n \n{a}\n"), (4, "tiny"), (5, " "), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {1: rows[0][1], 2: "own verse\n\nits end", 4: "tiny", 5: " ", 6: None}
+    assert [r.doc_id for r in line_dedup.find_repeated_lines(docs).where("emptied").collect()] == [3]
+
+
 def highest_quotients(claims, blocks):
     seats = [0] * len(claims)
     for _ in range(blocks):
