@@ -30,7 +30,7 @@ _GROUP = 1000
 
 
 def _lines(texts: pa.StringArray, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Code points of the texts, and start, end, text and number in its text of each line of `min_chars` or more."""
+    """Code points of the texts, and start, end, text and number in its text of each line of `min_chars` or more that is not blank."""
     joined = [t.as_py() for t in texts]
     codes = np.frombuffer("\n".join(joined).encode("utf-32-le"), "<u4")
     ends = np.append(np.flatnonzero(codes == 10), len(codes))
@@ -38,8 +38,9 @@ def _lines(texts: pa.StringArray, min_chars: int) -> tuple[np.ndarray, np.ndarra
     per_text = np.array([t.count("\n") + 1 for t in joined])
     owner = np.repeat(np.arange(len(joined)), per_text)
     number = np.arange(len(starts)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    long = ends - starts >= min_chars
-    return codes, starts[long], ends[long], owner[long], number[long]
+    filled = np.append(0, np.cumsum((codes != 32) & ((codes < 9) | (codes > 13))))
+    taken = (ends - starts >= min_chars) & (filled[ends] > filled[starts])
+    return codes, starts[taken], ends[taken], owner[taken], number[taken]
 
 
 def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int) -> np.ndarray:
@@ -64,13 +65,13 @@ def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits:
 
 
 def _keyed(edits: int, min_chars: int):
-    """Batches of (key, id, text) to lines with their segment keys."""
+    """Batches of (key, id, text) to lines; those of `min_chars` or more have segment keys."""
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in batches_of(b, 2, _BYTES)):
-            codes, starts, ends, owner, number = _lines(batch.column(2), min_chars)
-            sums = prefix_sums(codes)
-            keys = segment_keys(sums, starts, ends, edits)
-            bounds = pa.array(np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1])
+            codes, starts, ends, owner, number = _lines(batch.column(2), 1)
+            sums, long = prefix_sums(codes), ends - starts >= min_chars
+            keys = segment_keys(sums, starts[long], ends[long], edits)
+            bounds = pa.array(np.append(0, np.cumsum(long * keys.shape[1])).astype(np.int32))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)), pa.array(number.astype(np.int32)),
                 pa.array(span_hashes(sums, starts, ends).view(np.int64)), pa.array((ends - starts).astype(np.int32)),
@@ -133,13 +134,13 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     """One row per document: `id_col`, `n_lines`, `repeated`, `near_repeated`, `earlier_docs` and `emptied`.
 
     Documents are read in order of their ids, their lines (split at line breaks) from the
-    top. A line of `min_chars` characters or more is repeated when an equal line stood
-    earlier, near-repeated when an earlier, different one is within `max_edits` edits;
-    both are lists of line numbers from 0. `earlier_docs` holds the ids of the documents
-    repeated. `n_lines` counts lines of that length; shorter ones say too little and are
-    left alone. `emptied`: there are repeated lines, and without them only blank ones are
-    left. Null and empty texts have none. Of repeated rows the first keeps its lines. `digest` adds `d1`
-    and `d2`, which tell documents apart by id and text.
+    top. A line is repeated when an equal one stood earlier. One of `min_chars` characters
+    or more is near-repeated when an earlier, different one is within `max_edits` edits.
+    Both are lists of line numbers from 0; blank lines are left alone. `earlier_docs` holds
+    the ids of the documents repeated, `n_lines` the number of lines that are not blank.
+    `emptied`: there are such lines, and all of them are repeated or near-repeated ones of
+    `min_chars` or more. Null and empty texts have none. Of repeated rows the first keeps
+    its lines. `digest` adds `d1` and `d2`, which tell documents apart by id and text.
     """
     ids = F.struct(F.col(id_col).alias("id"), *(document_digest(id_col, text_col) if digest else []))
     rows = docs.select(F.monotonically_increasing_id().alias("key"), ids.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -161,33 +162,34 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     near = near.join(firsts.select(F.col("line").alias("near"), F.col("first.id").alias("near_id")), "near").select("line", "near_id")
     near = written(near, "near_lines")
 
-    held = lines.select("key", "number", "line").join(firsts.select("line", "first"), "line").join(near.withColumn("is_near", F.lit(True)), "line", "left")
+    held = lines.select("key", "number", "line", (F.col("chars") >= min_chars).alias("long")).join(firsts.select("line", "first"), "line").join(near.withColumn("is_near", F.lit(True)), "line", "left")
     exact = (F.col("first.key") != F.col("key")) | (F.col("first.number") != F.col("number"))
     found = held.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sort_array(F.collect_list(F.when(exact, F.col("number")))).alias("repeated"),
+        F.count(F.lit(1)).alias("n_lines"), F.every(F.col("long") & (exact | F.col("is_near").isNotNull())).alias("emptied"),
+        F.sort_array(F.collect_list(F.when(exact, F.col("number")))).alias("repeated"),
         F.sort_array(F.collect_list(F.when(~exact & F.col("is_near"), F.col("number")))).alias("near_repeated"),
         F.sort_array(F.collect_set(F.when(exact, F.col("first.id")).when(F.col("is_near"), F.col("near_id")))).alias("earlier_docs"))
     none = F.array().cast("array<int>")
-    filled = F.regexp_count("text", F.lit(r"(?md)^.*\S"))
-    out = rows.select("key", "id", filled.alias("filled")).join(found, "key", "left")
+    out = rows.select("key", "id").join(found, "key", "left")
     return out.select(
         F.col("id.id").alias(id_col), F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("repeated", none).alias("repeated"), F.coalesce("near_repeated", none).alias("near_repeated"),
         F.coalesce("earlier_docs", F.array().cast(out.schema["earlier_docs"].dataType)).alias("earlier_docs"),
-        F.coalesce(F.col("filled") <= F.size("repeated") + F.size("near_repeated"), F.lit(False)).alias("emptied"), *(["id.d1", "id.d2"] if digest else []))
+        F.coalesce("emptied", F.lit(False)).alias("emptied"), *(["id.d1", "id.d2"] if digest else []))
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """`docs` without the lines found by `find_repeated_lines`, and without documents of which only blank lines are left.
+def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """`docs` without the lines of `min_chars` or more found by `find_repeated_lines`, and without documents of which only blank lines are left.
 
+    Shorter lines, such as a closing bracket or a refrain, belong to their text and stay.
     Options are those of `find_repeated_lines`. Texts without repeated lines stay exactly as they are,
     null and empty ones too. Rows equal in id and text come once.
     """
-    found = find_repeated_lines(docs, id_col=id_col, text_col=text_col, digest=True, **options)
+    found = find_repeated_lines(docs, min_chars=min_chars, id_col=id_col, text_col=text_col, digest=True, **options)
     # equal rows share their digests; the first of them has kept most
     gone = found.select("d1", "d2", F.struct(F.size("repeated").alias("n"), F.array_union("repeated", "near_repeated").alias("lines")).alias("found"))
     gone = gone.groupBy("d1", "d2").agg(F.min("found").alias("found")).where("size(found.lines) > 0")
     rows = distinct_documents(docs, id_col, text_col).join(gone, ["d1", "d2"], "left")
-    left = F.array_join(F.filter(F.split(F.col("row")[text_col], "\n", -1), lambda x, i: ~F.array_contains("found.lines", i)), "\n")
+    left = F.array_join(F.filter(F.split(F.col("row")[text_col], "\n", -1), lambda x, i: (F.char_length(x) < min_chars) | ~F.array_contains("found.lines", i)), "\n")
     rows = rows.withColumn("left", F.when(F.col("found").isNotNull(), left)).where(r"found is null or left rlike r'\S'")
     text = F.when(F.col("found").isNull(), F.col("row")[text_col]).otherwise(F.col("left"))
     return rows.select(*(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

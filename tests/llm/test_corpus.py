@@ -92,11 +92,12 @@ def test_repeated_lines_against_all_pairs(spark, documents):
     for doc, text, *_ in rows:
         exact, near = [], []
         for n, x in enumerate((text or "").split("\n")):
-            if len(x) >= 20:
+            if x.strip():
                 if x in first:
                     exact += [n] if first[x] is None or first[x] != (doc, n) else []
                     continue
                 first[x] = (doc, n)
+            if len(x) >= 20:
                 near += [n] if any(abs(len(x) - len(y)) <= 2 and edits(x, y) <= 2 for y in seen if abs(len(x) - len(y)) <= 2 and (x[:4] == y[:4] or x[-4:] == y[-4:])) else []
                 seen.append(x)
         expected[doc] = (exact, near)
@@ -104,10 +105,11 @@ def test_repeated_lines_against_all_pairs(spark, documents):
     found = {r.doc_id: (r.repeated, r.near_repeated) for r in line_dedup.find_repeated_lines(docs).collect()}
     assert found == expected
     assert sum(len(n) for _, n in expected.values()) >= 20
+    assert sum("short" == (t or "").split("\n")[n] for doc, t, *_ in rows for n in expected[doc][0]) == len(typos) - 1
     left = line_dedup.remove_repeated_lines(docs.unionByName(docs))
     assert left.columns == docs.columns
     texts = [x for r in left.collect() for x in (r.text or "").split("\n") if len(x) >= 20]
-    assert len(texts) == len(set(texts)) == sum(len([x for x in (t or "").split("\n") if len(x) >= 20]) - len(e) - len(n) for (d, t, *_), (e, n) in zip(rows, expected.values()))
+    assert len(texts) == len(set(texts)) == sum(len([x for x in (t or "").split("\n") if len(x) >= 20]) - sum(len(t.split("\n")[i]) >= 20 for i in e) - len(n) for (d, t, *_), (e, n) in zip(rows, expected.values()))
 
 
 def test_only_documents_without_text_left_are_removed(spark):
