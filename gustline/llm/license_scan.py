@@ -4,11 +4,14 @@ A sparse logistic regression over word n-grams tells the licence family of a par
 or that it has none. It learns from notice templates with words left out, and from a
 bounded sample of the corpus as paragraphs without a notice. A second part of that sample
 sets the probability from which a family is believed. A believed paragraph must also
-hold most words of one of the family's templates. Spark expressions and Spark ML only.
+hold most words of one of the family's templates. A paragraph is a line, or the words
+around the end of a line where text runs on, since notices are often wrapped. Spark
+expressions and Spark ML only.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -31,6 +34,10 @@ TEMPLATES = {
     "mit": ["released under the mit license", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"],
     "mpl-2.0": ["this source code form is subject to the terms of the mozilla public license v 2.0"],
 }
+#: Words of the longest template, and lines after its first over which a notice may be wrapped.
+LONGEST, WRAPPED = max(len(t.split()) for ts in TEMPLATES.values() for t in ts), 8
+#: Words of templates that stand in any text.
+_COMMON = {"a", "and", "any", "as", "by", "can", "for", "in", "is", "it", "may", "not", "of", "or", "the", "this", "to", "under", "use", "with", "without", "work", "you"}
 
 
 def words_of(text: Column) -> Column:
@@ -75,6 +82,30 @@ def _paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return (lines.withColumn("words", words_of(F.col("text"))).withColumn("hits", F.array_intersect(_grams(F.col("words")), _strings(_vocabulary()))))
 
 
+def _telling_words(min_match: float) -> str:
+    """Pattern of words of which every text with `min_match` of a template's words has one."""
+    telling = set()
+    for words in (set(t.split()) for notices in TEMPLATES.values() for t in notices):
+        missing = int(len(words) * (1 - min_match) + 1e-9)  # so many may be missing, so one more can't all be
+        telling |= set(sorted(words, key=lambda w: (not w.startswith("licens"), w in _COMMON, -len(w), w))[:missing + 1])
+    return r"(?iu)(?<![\p{L}\p{N}])(?:" + "|".join(re.escape(w) for w in sorted(telling)) + ")"
+
+
+def _wrapped_paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """`_paragraphs` by line, and with `joined` the end of each line together with the text that runs on after it.
+
+    A notice that starts in a line and ends in a later one lies within the last words of
+    the one and the first words after it. A line without words ends the text.
+    """
+    lines = docs.select(F.col(id_col).alias("key"), F.split(text_col, "\n", -1).alias("lines")).select("key", "lines", F.posexplode("lines").alias("number", "text"))
+    after = F.split(F.array_join(F.slice("lines", F.col("number") + 2, F.lit(WRAPPED)), "\n"), r"(?:^|\n)[^\p{L}\p{N}\n]*(?:\n|$)", 2)[0]
+    lines = lines.select("key", "number", words_of(F.col("text")).alias("own"), F.slice(words_of(after), 1, LONGEST).alias("after"))
+    last = F.slice("own", F.greatest(F.size("own") - LONGEST + 1, F.lit(1)), F.lit(LONGEST))
+    both = F.when((F.size("own") > 0) & (F.size("after") > 0), F.concat(last, "after"))
+    units = lines.select("key", "number", F.posexplode(F.array("own", both)).alias("nth", "words")).where("size(words) > 0")
+    return units.select("key", "number", (F.col("nth") == 1).alias("joined"), "words", F.array_intersect(_grams(F.col("words")), _strings(_vocabulary())).alias("hits"))
+
+
 def train(docs: DataFrame, sample_rows: int = 4000, text_col: str = "text", id_col: str = "doc_id") -> LicenseModel:
     """Fit on the templates, each with every eighth word left out in turn, and on paragraphs of about `sample_rows` documents."""
     spark, families = docs.sparkSession, [NONE, *sorted(TEMPLATES)]
@@ -99,16 +130,22 @@ def train(docs: DataFrame, sample_rows: int = 4000, text_col: str = "text", id_c
 def scan_licenses(docs: DataFrame, model: LicenseModel | None = None, min_match: float = 0.75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: `id_col`, `licenses` (distinct families, sorted) and `notices`.
 
-    `notices` lists paragraph number (from 0), family, probability and `match`, the share of
-    a template's words that the paragraph holds, at least `min_match`. Null and empty texts
-    have none. Ids are taken as unique: rows that share one are reported as one document.
+    `notices` lists the number of the line (from 0) in which the paragraph starts, family,
+    probability and `match`, the share of a template's words that the paragraph holds, at
+    least `min_match`. A notice may be wrapped over several lines. Null and empty texts have
+    none. Ids are taken as unique: rows that share one are reported as one document.
     """
     model = model or train(docs, text_col=text_col, id_col=id_col)
-    found = _paragraphs(docs, id_col, text_col).where("size(hits) > 0").withColumn("p", model.probabilities(F.col("hits")))
+    likely = docs.where(F.col(text_col).rlike(_telling_words(min_match)))
+    found = _wrapped_paragraphs(likely, id_col, text_col).where("size(hits) > 0").withColumn("p", model.probabilities(F.col("hits")))
     found = found.withColumn("best", F.array_max("p")).withColumn("family", F.element_at(_strings(model.families), F.array_position("p", F.col("best")).cast("int")))
     templates = F.map_from_arrays(_strings([*TEMPLATES]), F.array(*(F.array(*(_strings(sorted(set(t.split()))) for t in ts)) for ts in TEMPLATES.values())))
     match = F.array_max(F.transform(templates[F.col("family")], lambda t: F.size(F.array_intersect(t, "words")) / F.size(t)))
     notices = (found.where((F.col("family") != NONE) & (F.col("best") >= model.floor)).withColumn("match", match).where(F.col("match") >= min_match)
-               .select("key", F.struct("number", "family", F.col("best").alias("probability"), "match").alias("notice")))
+               .select("key", F.struct("number", "family", F.col("best").alias("probability"), "match", "joined").alias("notice")))
     rows = docs.select(F.col(id_col).alias("key"), F.lit(None).cast(notices.schema["notice"].dataType).alias("notice")).unionByName(notices)
-    return rows.groupBy("key").agg(F.sort_array(F.collect_set("notice.family")).alias("licenses"), F.sort_array(F.collect_list("notice")).alias("notices")).withColumnRenamed("key", id_col)
+    found = rows.groupBy("key").agg(F.sort_array(F.collect_set("notice.family")).alias("licenses"), F.sort_array(F.collect_list("notice")).alias("all"))
+    # joined lines are no notice of their own beside a line, or earlier joined lines, that hold the same one
+    same = lambda n, m: (m["family"] == n["family"]) & (F.abs(m["number"] - n["number"]) <= 1) & (~m["joined"] | (m["number"] < n["number"]))
+    single = F.filter("all", lambda n: ~n["joined"] | ~F.exists("all", lambda m: same(n, m)))
+    return found.select(F.col("key").alias(id_col), "licenses", F.transform(single, lambda n: n.dropFields("joined")).alias("notices"))

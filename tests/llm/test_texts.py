@@ -102,3 +102,15 @@ def test_licences_are_found_and_plain_text_is_not(spark, data_dir):
     assert len(found) == rows.count()
     assert {i: found[i] for i in notices} == {i: x for i, (_, x) in notices.items()}
     assert not any(x for i, x in found.items() if i >= 0)
+
+
+def test_wrapped_licence_notices_are_found(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("doc_id", "text")
+    mit = "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal\nin the Software"
+    gpl = "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, either version 3"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    two = "Licensed under CC BY-NC 4.0.\nReleased under the MIT License."
+    apart = "Permission is hereby granted, free of charge, to any person\n\nobtaining a copy of this software and associated documentation files"
+    rows = spark.createDataFrame([(1, mit), (2, gpl), (3, bsd), (4, two), (5, apart)], "doc_id long, text string")
+    found = {r.doc_id: [(n.number, n.family) for n in r.notices] for r in license_scan.scan_licenses(rows, license_scan.train(docs)).collect()}
+    assert found == {1: [(2, "mit")], 2: [(0, "gpl")], 3: [(0, "bsd")], 4: [(0, "cc-by-nc"), (1, "mit")], 5: []}
