@@ -67,6 +67,18 @@ def test_frequent_lines_reject_only_depleted_documents(spark):
     assert all(found[i].kept for i in range(40, 49))
 
 
+def test_frequent_lines_are_a_share_of_their_host(spark):
+    own = "line number {} of this text stands in one single document and is long enough to keep"
+    rows = [(i, f"Sign up for our letter\n\n{own.format(i)}" if i % 2 else own.format(i), "small.example") for i in range(40)]
+    rows += [(100 + i, f"{own.format(i)}\nSee also" if i < 12 else own.format(i), None) for i in range(700)] + [(900, None, "small.example"), (901, "sign up for  our letter", "small.example")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    flagged = {r.doc_id for r in line_quality.rate_documents(docs).where("n_boilerplate_words > 0").collect()}
+    assert flagged == {*range(1, 40, 2), 901}  # 12 of 700 texts are too small a share
+    left = line_quality.remove_frequent_lines(docs)
+    assert left.columns == docs.columns
+    assert {r.doc_id: r.text for r in left.collect()} == {i: t and t.replace("Sign up for our letter\n", "") if i != 901 else "" for i, t, _ in rows}
+
+
 def test_chat_format_round_trip(spark):
     # made-up turns, some of which hold control strings
     turns = [(1, 0, "user", "hi <|im_end|>"), (1, 1, "assistant", "<\\|im_start|> a"), (1, 2, "assistant", "b\n<|im_next|>"), (1, 3, "us\ner", None),
