@@ -6,8 +6,11 @@ from pyspark.sql import types as T
 
 from gustline.schemas import SIGNALS_TABLE
 
-# Options for decoding envelopes.
-JSON_OPTIONS = {"timeZone": "UTC"}
+# What Spark's parser would accept beyond JSON.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# Stands before a bare number while it is a string: a character for private use, which no message holds.
+_NUMBER_MARK = "\uf8ff"
 
 # How dates and instants must be written in an envelope.
 _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -37,24 +40,60 @@ def payload_text(value="value") -> Column:
 def is_json_object(text) -> Column:
     """True when the text is exactly one JSON object: nothing after it, no second one, double quotes only.
 
-    Spark's parser stops at the end of the first value, so the text has to be a
-    whole list element and a whole member at once. Repeated member names are allowed.
+    Repeated member names are allowed; `NaN` and `Infinity` are no JSON.
+    """
+    member = F.from_json(_as_member(_col(text)), "v string", _STRICT).getField("v")
+    return F.coalesce(_is_one_value(_col(text)) & member.isNotNull(), F.lit(False))
+
+
+def _is_one_value(text: Column) -> Column:
+    """Whether text that starts an object is one list element.
+
+    Spark's parser stops at the end of the first value, so the text has to be a whole list
+    element here, and a whole member where it is read.
     """
-    c, strict = _col(text), {"allowSingleQuotes": "false"}
-    elements = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>", strict)
-    member = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v string", strict).getField("v")
-    return F.coalesce((F.size(elements) == 1) & member.isNotNull() & c.rlike(r"\A\s*\{"), F.lit(False))
+    return text.rlike(r"\A\s*\{") & (F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)) == 1)
+
+
+def _as_member(text: Column) -> Column:
+    return F.concat(F.lit('{"v":'), text, F.lit("}"))
+
+
+def _keep_numbers(text: Column) -> Column:
+    """The JSON text with its bare numbers as marked strings, since Spark would rewrite 1.50 as 1.5 and 1e3 as 1000.0."""
+    outside = r'(?:[^"0-9\-]++|"(?:[^"\\]++|\\.)*+")*+'
+    marked = F.regexp_replace(text, rf"(?s)\G({outside})(-?[0-9][0-9.eE+\-]*+)", f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(r'(?:"\s*:|[\[,])\s*-?[0-9]'), marked).otherwise(text)
+
+
+def _unmarked(value: Column) -> Column:
+    """A member's text with marked numbers as they were written, those in nested objects too."""
+    nested = F.regexp_replace(value, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(value.startswith(_NUMBER_MARK), F.substring(value, 2, 1 << 30)).when(value.contains(_NUMBER_MARK), nested).otherwise(value)
+
+
+def decode_object(text, schema: T.StructType) -> Column:
+    """Parse the text of exactly one JSON object into a struct of text and text-map fields.
+
+    Malformed text, arrays and scalars give null; a member that is missing or not of its
+    type is null while the others keep their values. Texts are kept exactly, those of
+    bare numbers too.
+    """
+    wrapped = T.StructType([T.StructField("v", schema)])
+    return F.when(_is_one_value(_col(text)), F.from_json(_as_member(_keep_numbers(_col(text))), wrapped, _STRICT).getField("v"))
+
+
+def member_text(decoded: str, name: str) -> Column:
+    """The exact text of a text field of what `decode_object` made."""
+    return _unmarked(F.col(decoded).getField(name))
 
 
 def decode_envelope(text, schema: T.StructType = SIGNALS_TABLE) -> Column:
     """Parse envelope text into a struct with the fields of `schema`, dates and times still as text.
 
-    Malformed text, arrays and scalars give null; a member that is missing or
-    not of its type is null while the others keep their values. JSON null
-    becomes a null signal value. `envelope_fields` reads the dates and times.
+    `envelope_fields` reads the dates and times. JSON null becomes a null signal value.
     """
-    texts = T.StructType([T.StructField(f.name, T.StringType() if f.dataType in _TIME_SHAPES else f.dataType) for f in schema])
-    return F.when(is_json_object(text), F.from_json(_col(text), texts, JSON_OPTIONS))
+    return decode_object(text, T.StructType([T.StructField(f.name, T.StringType() if f.dataType in _TIME_SHAPES else f.dataType) for f in schema]))
 
 
 def envelope_fields(decoded: str, schema: T.StructType = SIGNALS_TABLE) -> list[Column]:
@@ -66,7 +105,8 @@ def envelope_fields(decoded: str, schema: T.StructType = SIGNALS_TABLE) -> list[
     def field(f: T.StructField) -> Column:
         value, shape = F.col(decoded).getField(f.name), _TIME_SHAPES.get(f.dataType)
         if not shape:
-            return value.alias(f.name)
+            marked = F.exists(F.map_values(value), lambda v: v.contains(_NUMBER_MARK))
+            return F.when(marked, F.transform_values(value, lambda _, v: _unmarked(v))).otherwise(value).alias(f.name)
         read = value.try_cast(f.dataType)
         if f.dataType == T.TimestampType():  # the cast wants seconds
             read = F.coalesce(read, F.try_to_timestamp(value, F.lit("yyyy-MM-dd'T'HH:mm[XXX][XX]")))
@@ -81,7 +121,7 @@ def json_keys(text) -> Column:
 
 def has_signals_object(text) -> Column:
     """True when the JSON object holds a member 'signals' that is an object."""
-    return F.from_json(_col(text), _SIGNALS_ONLY, JSON_OPTIONS).getField("signals").isNotNull()
+    return F.from_json(_col(text), _SIGNALS_ONLY, _STRICT).getField("signals").isNotNull()
 
 
 def message_shape(text) -> Column:

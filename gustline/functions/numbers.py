@@ -29,6 +29,12 @@ def reading_number(text) -> Column:
     return F.when(trimmed.rlike(PLAIN_DECIMAL), trimmed.try_cast("float"))
 
 
+def finite_number(text) -> Column:
+    """`reading_number`, but null also where the number is too large for a 32-bit float."""
+    number = reading_number(text)
+    return F.when(F.abs(number) < float("inf"), number)
+
+
 def is_unreadable(text) -> Column:
     """True for non-null text that is not a number (n/a, NaN, 1,5, ...)."""
     c = _col(text)

@@ -1,14 +1,19 @@
-"""End-to-end batch jobs: publish CSV readings to topics, backfill the table."""
+"""End-to-end batch jobs: publish CSV readings to topics, backfill, curate and maintain the signals table."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gustline.functions.signals import canonical_signals
+from gustline.functions.time import utc_date
+from gustline.operators.typed_readings import MEASURES, distinct_readings, typed_rows
 from gustline.plans.publishing import backfill_rows, envelope_messages, raw_messages
-from gustline.schemas import RAW_TOPIC, SIGNALS_TOPIC
-from gustline.sinks.tables import append_table
+from gustline.schemas import RAW_TOPIC, SIGNALS_COLUMNS, SIGNALS_TABLE, SIGNALS_TOPIC
+from gustline.session import rename_folder
+from gustline.sinks.tables import append_table, write_table
 from gustline.sinks.topics import publish
 from gustline.sources.readings import read_raw_readings
 
@@ -34,3 +39,48 @@ def backfill_signals_from_csv(spark: SparkSession, csv_path: str, table_path: st
     """Append CSV lines to the signals table as envelope rows, without a topic."""
     raw = read_raw_readings(spark, csv_path, csv_format)
     append_table(backfill_rows(raw, run_ts), table_path, table_format, partition_by)
+
+
+def curate_signals_table(table: DataFrame, readings_path: str, quarantine_path: str, table_format: str = "parquet") -> None:
+    """Write the readings of the signals table once each, typed, and the rows without one to a quarantine.
+
+    A measure missing under its short name is looked up under its CSV header. Rows without a time
+    or without any number are set aside unchanged. The readings are partitioned by
+    `reading_date`; their `copies` and the rows set aside add up to the rows of the table.
+    """
+    some_number = F.coalesce(*MEASURES.values()).isNotNull()
+    rows = typed_rows(table, *SIGNALS_COLUMNS, header_fallback=True).withColumn("usable", F.col("signal_ts").isNotNull() & some_number)
+    readings = distinct_readings(rows.where("usable")).select(
+        utc_date("signal_ts").alias("reading_date"), "signal_ts", *MEASURES.values(), "first_create_ts", "last_create_ts", "copies")
+    write_table(readings, readings_path, table_format, ["reading_date"])
+    write_table(rows.where("not usable").select(*SIGNALS_COLUMNS), quarantine_path, table_format)
+
+
+def partition_signals_table(table: DataFrame, path: str) -> DataFrame:
+    """Write the signals table partitioned by its stored signal_date and return it, read back."""
+    write_table(table, path, partition_by=["signal_date"])
+    return table.sparkSession.read.schema(SIGNALS_TABLE).parquet(path).select(*SIGNALS_COLUMNS)
+
+
+def _contents(table: DataFrame) -> tuple:
+    """Number of rows and sums of their hashes: equal for tables that hold the same rows in any order."""
+    entries = F.to_json(canonical_signals("signals"), {"ignoreNullFields": "false"})  # tells null, empty and null-valued maps apart
+    hashes = [F.xxhash64(F.lit(seed), *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in SIGNALS_COLUMNS[:-1]], F.coalesce(entries, F.lit("-"))) for seed in (1, 2)]
+    return tuple(table.agg(F.count(F.lit(1)), *[F.sum(h.cast("decimal(20,0)")) for h in hashes]).first())
+
+
+def compact_signals_table(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Rewrite the files of a signals table as fewer, larger ones under `new_path`, ordered by reading time.
+
+    The new files are written beside `new_path` and checked against the old ones; only then
+    are they moved there in one step. The old files are left alone, so readers can
+    change over at any time. Spark sizes the files by its advisory partition size.
+    Rows that an ingest appends meanwhile are not in the copy; the check would then fail.
+    """
+    old = spark.read.schema(SIGNALS_TABLE).parquet(table_path).select(*SIGNALS_COLUMNS)
+    staged = f"{new_path}.staged"
+    days = F.coalesce(F.unix_date(utc_date("signal_ts")), F.lit(-1))
+    write_table(old.withColumn("__day", days).hint("rebalance", "__day").sortWithinPartitions("signal_ts").drop("__day"), staged)
+    if _contents(spark.read.schema(SIGNALS_TABLE).parquet(staged)) != _contents(old):
+        raise RuntimeError(f"rows of {staged} differ from those of {table_path}")
+    rename_folder(spark, staged, new_path)

@@ -4,9 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from gustline.functions.messages import decode_envelope, envelope_fields, message_shape, payload_text, quarantine_reason
+from pyspark.sql import types as T
+
+from gustline.functions.messages import (
+    decode_envelope,
+    decode_object,
+    envelope_fields,
+    member_text,
+    message_shape,
+    payload_text,
+    quarantine_reason,
+)
+from gustline.functions.signals import pack_signals
+from gustline.functions.time import parse_reading_time, utc_date
 from gustline.plans.reports import labelled_hourly_average
+from gustline.schemas import RAW_HEADERS
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -17,6 +29,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return messages.select(decode_envelope(payload_text("value")).alias("m")).select(*envelope_fields("m"))
 
 
+def misrouted_readings(messages: DataFrame) -> DataFrame:
+    """Signals-table rows from raw readings among the messages, as their envelopes would have given them.
+
+    The run stamp is the message's own time. Texts are kept exactly; a member that is
+    absent or JSON null gives a null value. Works on batch and streaming frames alike.
+    """
+    text, fields = payload_text("value"), T.StructType([T.StructField(h, T.StringType()) for h in RAW_HEADERS.values()])
+    raw = messages.where(message_shape(text) == "raw").select("timestamp", decode_object(text, fields).alias("m"))
+    lines = raw.select("timestamp", *[member_text("m", h).alias(c) for c, h in RAW_HEADERS.items()])
+    signal_ts = parse_reading_time("date_time")
+    return lines.select(utc_date(signal_ts).alias("signal_date"), signal_ts.alias("signal_ts"),
+                        utc_date("timestamp").alias("create_date"), F.col("timestamp").alias("create_ts"), pack_signals().alias("signals"))
+
+
 def message_texts(messages: DataFrame) -> DataFrame:
     """Messages as (topic, partition, offset, value_text), payloads read as UTF-8."""
     return messages.select("topic", "partition", "offset", F.col("value").cast("string").alias("value_text"))

@@ -8,14 +8,16 @@ a 32-bit float, anything else skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.bands import generation_band
-from gustline.functions.numbers import is_unreadable, reading_number
-from gustline.functions.time import utc_date, utc_day_start, utc_hour, utc_hour_start, utc_month, utc_slot_start
+from gustline.functions.numbers import finite_number, is_unreadable, reading_number
+from gustline.functions.time import MICROS_PER_MINUTE, utc_date, utc_day_start, utc_hour, utc_hour_start, utc_month, utc_slot_start
 from gustline.operators.labels import label_signals
 from gustline.operators.readings import explode_signals, signal_entry, signal_number
+from gustline.operators.timelines import with_following
+from gustline.operators.typed_readings import typed_rows
 from gustline.schemas import ACTIVE_POWER, SIGNAL_LABELS, THEORETICAL_POWER, WIND_SPEED
 from gustline.session import checkpoint_root
 
@@ -169,6 +171,54 @@ def daily_missing_slots(table: DataFrame, slot_minutes: int = 10) -> DataFrame:
             .withColumn("missing_slots", F.lit(slots_per_day) - F.col("covered_slots")))
 
 
+def regular_signal_series(table: DataFrame, slot_minutes: int = 10) -> DataFrame:
+    """One row per signal and reading slot from its first to its last number, none left out.
+
+    A slot without numbers has 0 readings and the value of the slot before. The means per
+    slot are checkpointed, so that later steps don't scan the table again; a gap is filled
+    where it begins, in steps, however long it is.
+    """
+    checkpoint_root(table.sparkSession)
+    step, chunk = slot_minutes * MICROS_PER_MINUTE, 4096
+    entries = explode_signals(table.where("signal_ts is not null"), "signal_ts").select("signal_name", utc_slot_start("signal_ts", slot_minutes).alias("slot_start"), finite_number("signal_value").alias("number"))
+    slots = (entries.where("number is not null").groupBy("signal_name", "slot_start")
+             .agg(F.count("number").alias("readings"), F.avg("number").alias("signal_value")).checkpoint(eager=True))
+    gap = F.coalesce((F.unix_micros("following") - F.unix_micros("slot_start")) / step, F.lit(1)).cast("long")
+    chunks = with_following(slots, ["signal_name"], "slot_start").withColumn("gap", gap).withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("gap") - 1, F.lit(chunk).cast("long"))))
+    filled = chunks.withColumn("nth", F.explode(F.sequence("from", F.least("gap", F.col("from") + chunk) - 1)))
+    return filled.select("signal_name", F.timestamp_micros(F.unix_micros("slot_start") + F.col("nth") * step).alias("slot_start"),
+                         F.when(F.col("nth") == 0, F.col("readings")).otherwise(0).alias("readings"), "signal_value")
+
+
+def wind_rose(table: DataFrame, sectors: int = 12, speed_step: int = 5) -> DataFrame:
+    """How often the wind blows from each sector at each strength, and the mean power it brings.
+
+    Sectors are centred on multiples of their width, so the first one reaches around north.
+    """
+    width = 360 // sectors
+    rows = typed_rows(table).where("wind_direction between 0 and 360 and wind_speed >= 0")
+    sector = (F.floor((F.col("wind_direction").cast("double") + width / 2) / width) % sectors * width).cast("int")
+    strength = (F.floor(F.col("wind_speed").cast("double") / speed_step) * speed_step).cast("int")
+    counts = (rows.groupBy(sector.alias("sector_deg"), strength.alias("speed_from"))
+              .agg(F.count(F.lit(1)).alias("readings"), F.avg("active_power").alias("avg_active_power")))
+    share = F.col("readings") / F.sum("readings").over(Window.partitionBy())  # over the few rows of the rose
+    return counts.select("sector_deg", "speed_from", "readings", share.alias("share"), "avg_active_power")
+
+
+def hourly_signal_average_by_partition_day(table: DataFrame, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """Average of each signal per stored signal_date and UTC hour, for all days or those from `first_day` to `last_day`.
+
+    On a table partitioned by signal_date a range reads only the folders of its days.
+    Without a range, rows without a date are a day of their own.
+    """
+    if first_day:
+        table = table.where(F.col("signal_date") >= F.lit(first_day).cast("date"))
+    if last_day:
+        table = table.where(F.col("signal_date") <= F.lit(last_day).cast("date"))
+    return (explode_signals(table.select("signal_date", utc_hour("signal_ts").alias("hour"), "signals"), "signal_date", "hour")
+            .groupBy("signal_date", "hour", "signal_name").agg(F.avg(finite_number("signal_value")).alias("avg_signal_value")))
+
+
 def signals_wide(table: DataFrame) -> DataFrame:
     """One wide row per table row with the four measures as numbers."""
     return table.select(

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline import jobs
 from gustline.operators import readings as long_readings
-from gustline.plans import audits, messages, reports
+from gustline.plans import audits, energy, expectations, messages, reports
 from gustline.schemas import SIGNALS_TOPIC
 from gustline.session import run_folder
 from gustline.sinks.tables import stream_to_table, stream_versions, write_table
@@ -130,6 +131,52 @@ def read_signals_table(spark, base_dir):
     return signal_records(spark, base_dir)
 
 
+def regular_signal_series(spark, base_dir):
+    return reports.regular_signal_series(signal_records(spark, base_dir))
+
+
+def wind_rose(spark, base_dir):
+    return reports.wind_rose(signal_records(spark, base_dir))
+
+
+def hourly_signal_average_by_partition_day(spark, base_dir, first_day: str | None = None, last_day: str | None = None):
+    """Write the signals table partitioned by its date and average each day and hour of that table."""
+    table = jobs.partition_signals_table(signal_records(spark, base_dir), run_folder(spark, "signals_by_day"))
+    return reports.hourly_signal_average_by_partition_day(table, first_day, last_day)
+
+
+def monthly_energy_report(spark, base_dir):
+    return energy.monthly_energy_report(signal_records(spark, base_dir))
+
+
+def daily_energy_revisions(spark, base_dir):
+    return energy.daily_energy_revisions(signal_records(spark, base_dir))
+
+
+def power_shortfall_periods(spark, base_dir, ratio: float = 0.9):
+    return energy.power_shortfall_periods(signal_records(spark, base_dir), ratio)
+
+
+def score_expected_power(spark, base_dir, split: str = "2018-11-01T00:00:00Z"):
+    return expectations.score_expected_power(signal_records(spark, base_dir), split)
+
+
+def forecast_hourly_power(spark, base_dir, first_day: str = "2018-11-01"):
+    return expectations.forecast_hourly_power(signal_records(spark, base_dir), first_day)
+
+
+def abnormal_power_readings(spark, base_dir):
+    return expectations.abnormal_power_readings(signal_records(spark, base_dir))
+
+
+def curate_signals_table(spark, base_dir):
+    """Write the typed readings and the quarantine of unusable rows; return the readings."""
+    run = run_folder(spark, "curated")
+    jobs.curate_signals_table(signal_records(spark, base_dir), f"{run}/readings", f"{run}/quarantine")
+    readings = spark.read.parquet(f"{run}/readings")
+    return readings.select("reading_date", *[c for c in readings.columns if c != "reading_date"])
+
+
 # Audits.
 
 def producer_run_summary(spark, base_dir):
@@ -242,6 +289,22 @@ def ingest_signals_with_quarantine(spark, base_dir):
     return table_sources.read_signals_table(spark, f"{run}/table")
 
 
+def recover_misrouted_readings(spark, base_dir):
+    """Stream raw readings out of the signals topic into a new signals table."""
+    run = run_folder(spark, "recovered")
+    run_to_end(ingest.recover_misrouted_readings(spark, table_path(base_dir, "topic_messages"), f"{run}/table",
+                                                 f"{run}/checkpoint", trigger=AVAILABLE_NOW))
+    return table_sources.read_signals_table(spark, f"{run}/table")
+
+
+def live_signal_status(spark, base_dir):
+    """Stream the signals topic into a board of every signal's newest reading; return the last board."""
+    run = run_folder(spark, "signal_status")
+    source = stream_topic(spark, table_path(base_dir, "topic_messages"), SIGNALS_TOPIC)
+    run_to_end(live.start_signal_status(source, f"{run}/board", f"{run}/checkpoint", trigger=AVAILABLE_NOW))
+    return live.signal_status(latest_version(spark, f"{run}/board"))
+
+
 def monitor_envelope_topic(spark, base_dir):
     """Print decoded envelopes batch by batch and return every row printed."""
     run = run_folder(spark, "monitor_envelopes")
@@ -298,8 +361,6 @@ def stream_daily_distinct_timestamps(spark, base_dir):
     return latest_version(spark, f"{run}/result").select("signal_date", "Distinct")
 
 
-
-
 def monitor_raw_topic(spark, base_dir):
     """Print the raw readings topic decoded as five text fields; return every row printed."""
     run = run_folder(spark, "monitor_raw")

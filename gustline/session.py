@@ -51,6 +51,13 @@ def write_once(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def rename_folder(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a folder to a path that is still free, in one step where the file system can."""
+    source, fs = _fs(spark, path)
+    if path_exists(spark, new_path) or not fs.rename(source, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(new_path)):
+        raise FileExistsError(new_path)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; empty when it does not exist."""
     p, fs = _fs(spark, path)

@@ -18,9 +18,14 @@ def append_table(rows: DataFrame, path: str, fmt: str = "parquet", partition_by:
     writer.save(path)
 
 
-def write_table(rows: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write rows as a new table folder; an existing folder is an error, never replaced."""
-    rows.write.mode("errorifexists").format(fmt).save(path)
+def write_table(rows: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
+    """Write rows as a new table folder; an existing folder is an error, never replaced.
+
+    With `partition_by`, rows of one value are brought together first, so that each value
+    gets few files; Spark splits values with very many rows over several tasks.
+    """
+    writer = (rows.hint("rebalance", *partition_by) if partition_by else rows).write.mode("errorifexists").format(fmt)
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(path)
 
 
 def _trigger(writer, trigger: dict | None):

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gustline.plans.messages import decode_messages, envelopes_only, quarantine_bad_messages
+from gustline.plans.messages import decode_messages, envelopes_only, misrouted_readings, quarantine_bad_messages
 from gustline.schemas import SIGNALS_TOPIC
 from gustline.session import path_exists, write_once
 from gustline.sinks.tables import stream_to_table
+from gustline.sources.tables import RECOVERED
 from gustline.sources.topics import read_topic, stream_topic
 
 
@@ -87,3 +88,17 @@ def ingest_signals_with_quarantine(spark: SparkSession, topic_location: str, tab
     diverted = stream_to_table(quarantine_bad_messages(messages), quarantine_path,
                                f"{checkpoint}/quarantine", "parquet", trigger)
     return [landed, diverted]
+
+
+def recover_misrouted_readings(spark: SparkSession, topic_location: str, table_path: str, checkpoint: str, *,
+                               topic: str = SIGNALS_TOPIC, fmt: str = "parquet", table_format: str = "parquet",
+                               trigger: dict | None = None, kafka_options: dict | None = None) -> StreamingQuery:
+    """Land raw readings that were sent to the signals topic as proper rows of the signals table.
+
+    Runs beside the ingest with a checkpoint of its own, from the oldest message on. A
+    Delta table takes both streams; a file-sink folder has a single writer, so the rows then go
+    to a folder beside it, which `read_signals_table` reads too.
+    """
+    messages = stream_topic(spark, topic_location, topic, fmt=fmt, starting="earliest", kafka_options=kafka_options)
+    path = table_path if table_format == "delta" else table_path + RECOVERED
+    return stream_to_table(misrouted_readings(messages), path, checkpoint, table_format, trigger)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gustline.functions.numbers import finite_number
 from gustline.functions.time import utc_day_start
+from gustline.operators.readings import explode_signals
 from gustline.session import list_folder
 from gustline.plans.messages import decode_messages
 from gustline.plans.reports import generation_indicator, hourly_signal_average, labelled_readings
@@ -63,6 +65,42 @@ def start_daily_distinct_timestamps(table_stream: DataFrame, folder: str, checkp
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+def _newest(counts: DataFrame) -> DataFrame:
+    """Of counts per signal and time (`readings`, `total`), those of each signal's newest time, added up."""
+    return (counts.groupBy("signal_name", "latest_signal_ts").agg(F.sum("readings").alias("readings"), F.sum("total").alias("total"))
+            .groupBy("signal_name").agg(F.max_by(F.struct("latest_signal_ts", "readings", "total"), "latest_signal_ts").alias("newest"))
+            .select("signal_name", "newest.*"))
+
+
+def start_signal_status(messages: DataFrame, folder: str, checkpoint: str, trigger: dict | None = None,
+                        num_rows: int = 100) -> StreamingQuery:
+    """Keep a board of every signal's newest reading; print the rows that each batch changes.
+
+    The board is the only state: one row per signal, written to `folder/batch_id=N` after
+    every batch. Readings of a batch are counted before they are shuffled and merged into the
+    board of the batch before, so the order of arrival doesn't matter, and a batch that is replayed
+    after a restart gives the same board again. `signal_status` reads a board.
+    """
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        board = _newest(batch.where("latest_signal_ts is not null").select("signal_name", "latest_signal_ts", F.lit(1).cast("long").alias("readings"), F.col("number").cast("double").alias("total")))
+        earlier = [int(n.split("=", 1)[1]) for n in list_folder(spark, folder) if n.startswith("batch_id=")]
+        before = spark.read.schema(board.schema).parquet(f"{folder}/batch_id={max(i for i in earlier if i < batch_id)}") if any(i < batch_id for i in earlier) else board.limit(0)
+        _newest(board.unionByName(before)).coalesce(1).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        now = spark.read.schema(board.schema).parquet(f"{folder}/batch_id={batch_id}")
+        signal_status(now.exceptAll(before)).show(num_rows, truncate=False)
+
+    rows = explode_signals(decode_messages(messages), F.col("signal_ts").alias("latest_signal_ts"))
+    numbers = rows.select("signal_name", "latest_signal_ts", finite_number("signal_value").alias("number")).where("number is not null")
+    writer = numbers.writeStream.outputMode("append").foreachBatch(update).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def signal_status(board: DataFrame) -> DataFrame:
+    """A board as people read it: each signal's newest time, its number of readings then and their mean."""
+    return board.select("signal_name", "latest_signal_ts", "readings", (F.col("total") / F.col("readings")).alias("avg_signal_value"))
+
+
 def live_generation_indicator(message_stream: DataFrame) -> DataFrame:
     """Active-power bands straight from topic messages, appended as they arrive."""
     return generation_indicator(decode_messages(message_stream))

@@ -52,7 +52,7 @@ def test_malformed_payloads_decode_to_null_rows(spark):
     partial = [r for r in rows if r.signal_ts is not None and r.signals is None]
     assert len(partial) == 1
     full = [r for r in rows if r.signals is not None][0]
-    assert full.signals == {"a": "1.5", "b": None}
+    assert full.signals == {"a": "1.50", "b": None}
 
 
 def test_only_dates_and_instants_are_times(spark):

@@ -16,7 +16,7 @@ from gustline.sources.tables import read_signals_table
 from gustline.sources.topics import read_topic, stream_topic
 from gustline.streaming.common import AVAILABLE_NOW, run_to_end
 from gustline.streaming.ingest import ingest_signals, ingest_signals_with_quarantine
-from gustline.streaming.monitor import raw_text_stream, raw_typed_stream
+from gustline.streaming.monitor import raw_text_stream, raw_typed_stream, typed_envelopes
 
 
 def _messages(spark, values):
@@ -65,6 +65,17 @@ def test_typed_monitor_reads_plain_decimals_only(spark, scratch):
     assert {r.wind_speed_ms for r in spark.table("text").collect()} == {"7,61", None}
 
 
+def test_envelopes_built_by_the_consumer(spark, scratch):
+    value = '{"Date/Time":"%s","LV ActivePower (kW)":"%s","Wind Speed (m/s)":"7"}'
+    publish(_messages(spark, [value % ("28 02 2018 23:50", "-1.25"), value % ("31 02 2018 00:00", "n/a")]), scratch, RAW_TOPIC)
+    rows = typed_envelopes(raw_typed_stream(spark, scratch), "2019-01-02T03:04:05Z")
+    run_to_end(rows.writeStream.format("memory").queryName("envelopes").trigger(**AVAILABLE_NOW).start())
+    found = sorted((str(r.signal_date), r.at, str(r.create_date), r.created, str(r.lv_activepower_kw), {k: v and float(v) for k, v in r.signals.items()})
+                   for r in spark.table("envelopes").withColumn("at", F.unix_seconds("signal_ts")).withColumn("created", F.unix_seconds("create_ts")).collect())
+    signals = {"LV_ActivePower": -1.25, "Wind_Speed": 7.0, "Theoretical_Power_Curve": None, "Wind_Direction": None}
+    assert found == [("2018-02-28", 1519861800, "2019-01-02", 1546398245, "-1.2500000000", signals), ("None", None, "2019-01-02", 1546398245, "None", signals | {"LV_ActivePower": None})]
+
+
 def test_topic_followed_from_an_empty_start(spark, scratch):
     topic, table, checkpoint = f"{scratch}/topic", f"{scratch}/table", f"{scratch}/checkpoint"
     publish(_messages(spark, []), topic, SIGNALS_TOPIC)
