@@ -141,15 +141,16 @@ def train(docs: DataFrame, sample_rows: int = 4000, text_col: str = "text", lang
     """Fit on at most about `sample_rows` whole texts of `docs` that have a language and a letter, as many of each language.
 
     Which texts are taken depends on a hash of the text alone, so a rerun fits the same
-    model. Only their average subword counts, of a fixed size each, reach the driver.
+    model; equal texts are taken once. Only their average subword counts, of a fixed size
+    each, reach the driver.
     """
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text is not null")
-    sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r.lang: r.texts for r in labelled.groupBy("lang").agg(F.greatest(F.approx_count_distinct(F.xxhash64("text")), F.lit(1)).alias("texts")).collect()}
     if not sizes:
         return fit(np.zeros((0, BUCKETS)), [])
     each = max(1, sample_rows // len(sizes))
     share = F.create_map(*(F.lit(x) for lang, n in sorted(sizes.items()) for x in (lang, min(1.0, each / n))))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
 
     def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in batches_of(b, 1)):

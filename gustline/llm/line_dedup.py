@@ -65,17 +65,22 @@ def segment_keys(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits:
 
 
 def _keyed(edits: int, min_chars: int):
-    """Batches of (key, id, text) to lines; those of `min_chars` or more have segment keys."""
+    """Batches of (key, id, text) to lines; those of `min_chars` or more have segment keys.
+
+    Each text also gives a row without a line, so that texts without lines aren't lost.
+    """
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in batches_of(b, 2, _BYTES)):
             codes, starts, ends, owner, number = _lines(batch.column(2), 1)
             sums, long = prefix_sums(codes), ends - starts >= min_chars
             keys = segment_keys(sums, starts[long], ends[long], edits)
             bounds = pa.array(np.append(0, np.cumsum(long * keys.shape[1])).astype(np.int32))
+            names, n = ["key", "id", "number", "line", "chars", "keys"], batch.num_rows
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([-1] * n, pa.int32()), pa.nulls(n, pa.int64()), pa.array([0] * n, pa.int32()), pa.nulls(n, pa.list_(pa.int64()))], names=names)
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(owner)), batch.column(1).take(pa.array(owner)), pa.array(number.astype(np.int32)),
                 pa.array(span_hashes(sums, starts, ends).view(np.int64)), pa.array((ends - starts).astype(np.int32)),
-                pa.ListArray.from_arrays(bounds, pa.array(keys.reshape(-1)))], names=["key", "id", "number", "line", "chars", "keys"])
+                pa.ListArray.from_arrays(bounds, pa.array(keys.reshape(-1)))], names=names)
     return keyed
 
 
@@ -138,15 +143,15 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     or more is near-repeated when an earlier, different one is within `max_edits` edits.
     Both are lists of line numbers from 0; blank lines are left alone. `earlier_docs` holds
     the ids of the documents repeated, `n_lines` the number of lines that are not blank.
-    `emptied`: there are such lines, and all of them are repeated or near-repeated ones of
-    `min_chars` or more. Null and empty texts have none. Of repeated rows the first keeps
+    `emptied`: all of them are repeated or near-repeated, and one at least has `min_chars`
+    characters or more. Null and empty texts have none. Of repeated rows the first keeps
     its lines. `digest` adds `d1` and `d2`, which tell documents apart by id and text.
     """
     ids = F.struct(F.col(id_col).alias("id"), *(document_digest(id_col, text_col) if digest else []))
     rows = docs.select(F.monotonically_increasing_id().alias("key"), ids.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    schema = rows.select("key", "id", F.lit(0).alias("number"), F.lit(0).cast("long").alias("line"), F.lit(0).alias("chars"), F.lit(None).cast("array<long>").alias("keys")).schema
+    schema = rows.select("key", "id", F.lit(0).alias("number"), F.lit(None).cast("long").alias("line"), F.lit(0).alias("chars"), F.lit(None).cast("array<long>").alias("keys")).schema
     lines = written(map_batches(rows, _keyed(max_edits, min_chars), schema), "lines")
-    firsts = written(lines.groupBy("line").agg(F.min(F.struct("id.id", "key", "number")).alias("first"), F.any_value("keys").alias("keys")), "distinct_lines")
+    firsts = written(lines.where("number >= 0").groupBy("line").agg(F.min(F.struct("id.id", "key", "number")).alias("first"), F.any_value("keys").alias("keys")), "distinct_lines")
 
     # lines that meet: rows of one key, one of them at least indexed under it
     keys = firsts.select("line", F.posexplode("keys").alias("nth", "segment")).where("segment != -1").select("segment", (F.col("nth") > max_edits).alias("probe"), "line")
@@ -162,34 +167,35 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     near = near.join(firsts.select(F.col("line").alias("near"), F.col("first.id").alias("near_id")), "near").select("line", "near_id")
     near = written(near, "near_lines")
 
-    held = lines.select("key", "number", "line", (F.col("chars") >= min_chars).alias("long")).join(firsts.select("line", "first"), "line").join(near.withColumn("is_near", F.lit(True)), "line", "left")
+    # keys are read from what was written: computed a second time, they could differ
+    held = (lines.where("number >= 0").select("key", "id", "number", "line", (F.col("chars") >= min_chars).alias("long"))
+            .join(firsts.select("line", "first"), "line").join(near.withColumn("is_near", F.lit(True)), "line", "left"))
+    held = held.unionByName(lines.where("number < 0").select("key", "id", "number"), allowMissingColumns=True)
     exact = (F.col("first.key") != F.col("key")) | (F.col("first.number") != F.col("number"))
+    again = F.when(F.col("line").isNotNull(), exact | F.col("is_near").isNotNull())
     found = held.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.every(F.col("long") & (exact | F.col("is_near").isNotNull())).alias("emptied"),
+        F.any_value("id").alias("id"), F.count("line").alias("n_lines"), (F.every(again) & F.some("long")).alias("emptied"),
         F.sort_array(F.collect_list(F.when(exact, F.col("number")))).alias("repeated"),
         F.sort_array(F.collect_list(F.when(~exact & F.col("is_near"), F.col("number")))).alias("near_repeated"),
         F.sort_array(F.collect_set(F.when(exact, F.col("first.id")).when(F.col("is_near"), F.col("near_id")))).alias("earlier_docs"))
-    none = F.array().cast("array<int>")
-    out = rows.select("key", "id").join(found, "key", "left")
-    return out.select(
-        F.col("id.id").alias(id_col), F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("repeated", none).alias("repeated"), F.coalesce("near_repeated", none).alias("near_repeated"),
-        F.coalesce("earlier_docs", F.array().cast(out.schema["earlier_docs"].dataType)).alias("earlier_docs"),
-        F.coalesce("emptied", F.lit(False)).alias("emptied"), *(["id.d1", "id.d2"] if digest else []))
+    return found.select(F.col("id.id").alias(id_col), "n_lines", "repeated", "near_repeated", "earlier_docs",
+                        F.coalesce("emptied", F.lit(False)).alias("emptied"), *(["id.d1", "id.d2"] if digest else []))
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """`docs` without the lines of `min_chars` or more found by `find_repeated_lines`, and without documents of which only blank lines are left.
+    """`docs` without the lines of `min_chars` or more found by `find_repeated_lines`, and without documents that have nothing of their own.
 
-    Shorter lines, such as a closing bracket or a refrain, belong to their text and stay.
+    Shorter lines, such as a closing bracket or a refrain, belong to their text and stay,
+    unless all lines of the document are repeated.
     Options are those of `find_repeated_lines`. Texts without repeated lines stay exactly as they are,
     null and empty ones too. Rows equal in id and text come once.
     """
     found = find_repeated_lines(docs, min_chars=min_chars, id_col=id_col, text_col=text_col, digest=True, **options)
     # equal rows share their digests; the first of them has kept most
-    gone = found.select("d1", "d2", F.struct(F.size("repeated").alias("n"), F.array_union("repeated", "near_repeated").alias("lines")).alias("found"))
+    gone = found.select("d1", "d2", F.struct(F.size("repeated").alias("n"), F.array_union("repeated", "near_repeated").alias("lines"), "emptied").alias("found"))
     gone = gone.groupBy("d1", "d2").agg(F.min("found").alias("found")).where("size(found.lines) > 0")
     rows = distinct_documents(docs, id_col, text_col).join(gone, ["d1", "d2"], "left")
     left = F.array_join(F.filter(F.split(F.col("row")[text_col], "\n", -1), lambda x, i: (F.char_length(x) < min_chars) | ~F.array_contains("found.lines", i)), "\n")
-    rows = rows.withColumn("left", F.when(F.col("found").isNotNull(), left)).where(r"found is null or left rlike r'\S'")
+    rows = rows.withColumn("left", F.when(F.col("found").isNotNull(), left)).where(r"found is null or (left rlike r'\S' and not found.emptied)")
     text = F.when(F.col("found").isNull(), F.col("row")[text_col]).otherwise(F.col("left"))
     return rows.select(*(text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

@@ -39,11 +39,12 @@ def apportion(parties: DataFrame, group: str, party: str, claim: str, blocks: st
 
     A divisor a little too large gives each party blocks that are surely its own, one a
     little too small those it may get at most; only the quotients between are ranked,
-    two for each party on average. Ties go to the lower `party`.
+    two for each party on average. Ties go to the lower `party`; where all claims are 0,
+    nobody gets a block.
     """
     whole = Window.partitionBy(group)
     half = F.count(F.lit(1)).over(whole) / 2
-    share = F.col(claim) / F.sum(claim).over(whole)
+    share = F.try_divide(F.col(claim).cast("double"), F.sum(claim).over(whole))  # null where nothing is claimed
     rows = (parties.withColumn("sure", F.greatest(F.lit(0.0), F.coalesce(F.ceil(share * F.greatest(F.col(blocks) - half, F.lit(0.0)) - 0.5), F.lit(0))).cast("long"))
             .withColumn("most", F.coalesce(F.floor(share * (F.col(blocks) + half) + 0.5), F.lit(0)).cast("long"))
             .withColumn("open", F.col(blocks) - F.sum("sure").over(whole))

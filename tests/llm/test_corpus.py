@@ -112,12 +112,19 @@ def test_repeated_lines_against_all_pairs(spark, documents):
     assert len(texts) == len(set(texts)) == sum(len([x for x in (t or "").split("\n") if len(x) >= 20]) - sum(len(t.split("\n")[i]) >= 20 for i in e) - len(n) for (d, t, *_), (e, n) in zip(rows, expected.values()))
 
 
+def test_repeated_lines_of_shuffled_input(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    rows = lambda d: sorted(map(tuple, line_dedup.find_repeated_lines(d).collect()))
+    assert rows(docs) == rows(docs.repartition(13, "doc_id")) and len(rows(docs.limit(0))) == 0
+
+
 def test_only_documents_without_text_left_are_removed(spark):
     a, b = "this line stands in several documents", "and so does this other one, word for word"
-    rows = [(1, f"{a}\n{b}"), (2, f"{a}\nown verse\n{b}\n\nits end"), (3, f"{b}\n \n{a}\n"), (4, "tiny"), (5, " "), (6, None)]
+    short = "\nrefrain"
+    rows = [(1, f"{a}\n{b}{short}"), (7, f"{a}\n{b}{short}"), (2, f"{a}\nown verse\n{b}\n\nits end"), (3, f"{b}\n \n{a}\n"), (4, "tiny"), (5, " "), (6, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {1: rows[0][1], 2: "own verse\n\nits end", 4: "tiny", 5: " ", 6: None}
-    assert [r.doc_id for r in line_dedup.find_repeated_lines(docs).where("emptied").collect()] == [3]
+    assert [r.doc_id for r in line_dedup.find_repeated_lines(docs).where("emptied").orderBy("doc_id").collect()] == [3, 7]
 
 
 def highest_quotients(claims, blocks):
@@ -130,14 +137,21 @@ def highest_quotients(claims, blocks):
 def test_apportionment_against_one_block_at_a_time(spark):
     rng = random.Random(4)
     cases = [([rng.randint(0, 1000) for _ in range(rng.randint(1, 9))], rng.randint(0, 60)) for _ in range(60)]
-    cases = [c for c in cases if sum(c[0])]
+    cases += [([0], 5), ([0, 0, 0], 9)]
     rows = [(g, p, float(c), blocks) for g, (claims, blocks) in enumerate(cases) for p, c in enumerate(claims)]
     found = mixing.apportion(spark.createDataFrame(rows, "g int, p int, claim double, blocks long"), "g", "p", "claim", "blocks")
     by_group = defaultdict(dict)
     for r in found.collect():
         by_group[r.g][r.p] = r.quota
     for g, (claims, blocks) in enumerate(cases):
-        assert [by_group[g][p] for p in range(len(claims))] == highest_quotients(claims, blocks), (claims, blocks)
+        assert [by_group[g][p] for p in range(len(claims))] == (highest_quotients(claims, blocks) if any(claims) else [0] * len(claims)), (claims, blocks)
+
+
+def test_sources_without_words_are_mixed_in(spark):
+    rows = [(i, "some words of a text", "a", "clash") for i in range(50)] + [(60 + i, t, "b", "clash") for i, t in enumerate([None, "", " "])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert {r.doc_id: r.taken for r in mixing.mix_sized(docs).collect()} == {i: 5 * (i < 50) for i, *_ in rows}
+    assert {r.taken for r in mixing.mix_sized(docs.where("source = 'b'")).collect()} == {0}
 
 
 def test_mix_meets_targets_and_repeats(spark):

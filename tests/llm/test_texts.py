@@ -105,6 +105,15 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert language_id.identify(odd, language_id.train(docs.limit(0))).where("not rejected").count() == 0
 
 
+def test_copies_of_a_text_are_learned_once(spark, data_dir, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(language_id, "fit", lambda averages, labels: fitted.append(labels))
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").select("text", "lang").limit(40)
+    copies = spark.range(100_000).select(F.lit("the same text again").alias("text"), F.lit("en").alias("lang"))
+    language_id.train(docs.union(copies), sample_rows=10 ** 6)
+    assert 0 < len(fitted[0]) <= 41
+
+
 def test_licences_are_found_and_plain_text_is_not(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").where("not text rlike '(?i)licen'").select("doc_id", "text")
     notices = {-1: ("Intro.\nReleased under the MIT License.", ["mit"]), -2: ("Licensed under the Apache License, Version 2.0.", ["apache-2.0"]),
