@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.edit_distance import within_distance
+from gustline.llm.filters import filter_of, may_hold
 from gustline.llm.groups import pairs_of_blocks, sorted_groups
 from gustline.llm.shingles import mixed, prefix_sums, span_hashes
 from gustline.llm.tables import batches_of, distinct_documents, document_digest, map_batches, written
@@ -90,8 +91,7 @@ def _texts_of(known: np.ndarray, min_chars: int):
         for batch in (part for b in batches for part in batches_of(b, 0, _BYTES)):
             codes, starts, ends, _, _ = _lines(batch.column(0), min_chars)
             lines = span_hashes(prefix_sums(codes), starts, ends)
-            bits = lines % np.uint64(_FILTER_BITS)
-            hit = np.flatnonzero((known[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1))
+            hit = np.flatnonzero(may_hold(known, lines))
             yield pa.RecordBatch.from_arrays([pa.array(lines[hit].view(np.int64)), pa.array(
                 [codes[starts[i]:ends[i]].tobytes() for i in hit], pa.binary())], names=["line", "codes"])
     return found
@@ -125,15 +125,6 @@ def _earlier(edits: int):
     return compared
 
 
-def _filter_of(lines: DataFrame) -> np.ndarray:
-    """A filter of fixed size, one bit per hash, that holds all hashes in `line`."""
-    bit = F.pmod(F.col("line"), F.lit(_FILTER_BITS))  # the size is a power of two, so signs don't matter
-    words = lines.groupBy(F.floor(bit / 64).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(line, {_FILTER_BITS}) % 64 as int))")).alias("bits")).toArrow()
-    known = np.zeros(_FILTER_BITS // 64, np.uint64)
-    known[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return known
-
-
 def find_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS,
                         id_col: str = "doc_id", text_col: str = "text", digest: bool = False) -> DataFrame:
     """One row per document: `id_col`, `n_lines`, `repeated`, `near_repeated`, `earlier_docs` and `emptied`.
@@ -159,7 +150,7 @@ def find_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     meeting = (keys.withColumn("indexed", ~F.min("probe").over(under)).withColumn("others", F.coalesce(F.lag("line").over(under), F.lead("line").over(under)))
                .where("indexed and others is not null").select("segment", "line").distinct())
     meeting = written(meeting, "meeting_lines")
-    texts = map_batches(docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")), _texts_of(_filter_of(meeting), min_chars), "line long, codes binary")
+    texts = map_batches(docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text")), _texts_of(filter_of(meeting, "line", _FILTER_BITS), min_chars), "line long, codes binary")
     texts = written(texts.join(meeting.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.any_value("codes").alias("codes")).join(firsts.select("line", "first"), "line"), "line_texts")
     work = pairs_of_blocks(meeting, "segment", "line", _GROUP).select("work", "line").join(texts, "line")
     work = work.repartition("work").sortWithinPartitions("work", "first").select("work", "line", "codes")

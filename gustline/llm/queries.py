@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm import language_id, license_scan, line_dedup, line_quality, mixing, near_duplicates, piece_encoding, token_counts
+from gustline.llm import decontamination, language_id, license_scan, line_dedup, line_quality, mixing, near_duplicates, phrase_mining, piece_encoding, token_counts
 from gustline.llm.tables import read_table
 
 
@@ -60,3 +60,15 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     encoded = piece_encoding.encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
     return piece_encoding.decode_ids(encoded, model).select(
         "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, and a digest of the items they come from."""
+    found = decontamination.find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def corpus_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words stand together most beyond chance."""
+    return phrase_mining.top_phrases(read_table(spark, folder, "documents"))
