@@ -117,7 +117,10 @@ def test_copies_of_a_text_are_learned_once(spark, data_dir, monkeypatch):
 def test_licences_are_found_and_plain_text_is_not(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").where("not text rlike '(?i)licen'").select("doc_id", "text")
     notices = {-1: ("Intro.\nReleased under the MIT License.", ["mit"]), -2: ("Licensed under the Apache License, Version 2.0.", ["apache-2.0"]),
-               -3: ("Her driving license was in the bag.", []), -4: (None, []), -5: ("", []), -6: ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"])}
+               -3: ("Her driving license was in the bag.", []), -4: (None, []), -5: ("", []), -6: ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"]),
+               -7: ("The film was released under the new license of 1962.", []), -8: ("MIT License", ["mit"]), -9: ("// SPDX-License-Identifier: MIT", ["mit"]),
+               -10: ("Licensed under the ISC License.", ["isc"]), -11: ("Released under the Zlib Licence.", ["unknown"]), -12: ("# SPDX-License-Identifier: EPL-2.0", ["unknown"]),
+               -13: ("The shop lost its license after a year.", []), -14: ("word " * 30000 + "\nMIT License", ["mit"])}
     rows = docs.unionByName(spark.createDataFrame([(i, t) for i, (t, _) in notices.items()], "doc_id long, text string"))
     found = {r.doc_id: r.licenses for r in license_scan.scan_licenses(rows).collect()}
     assert len(found) == rows.count()
@@ -134,4 +137,4 @@ def test_wrapped_licence_notices_are_found(spark, data_dir):
     apart = "Permission is hereby granted, free of charge, to any person\n\nobtaining a copy of this software and associated documentation files"
     rows = spark.createDataFrame([(1, mit), (2, gpl), (3, bsd), (4, two), (5, apart)], "doc_id long, text string")
     found = {r.doc_id: [(n.number, n.family) for n in r.notices] for r in license_scan.scan_licenses(rows, license_scan.train(docs)).collect()}
-    assert found == {1: [(2, "mit")], 2: [(0, "gpl")], 3: [(0, "bsd")], 4: [(0, "cc-by-nc"), (1, "mit")], 5: []}
+    assert found == {1: [(0, "mit"), (2, "mit")], 2: [(0, "gpl")], 3: [(0, "bsd")], 4: [(0, "cc-by-nc"), (1, "mit")], 5: []}
