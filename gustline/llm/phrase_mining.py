@@ -3,8 +3,8 @@
 Every prefix of words keys a stripe: a counter of the words that follow it. Tasks build
 stripes of their texts, and stripes of one prefix are merged element by element. From
 the merged stripes come the extensions of a prefix, the counts of its parts, and the most
-frequent phrase that goes on from it or leads to it. Phrases grow word by word: a longer one
-is counted only where both its ends are frequent phrases already. A stripe is kept as rows of
+frequent phrase that goes on from it or leads to it. Phrases grow word by word: one of three
+words or more is counted only where both its ends are frequent already. A stripe is kept as rows of
 (prefix, next word, count), so that one of a very common prefix spreads over many tasks.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ UNKNOWN = "und"
 #: Bits of the filter by which a task knows frequent phrases.
 _FILTER_BITS = 1 << 25
 #: Bytes of text, words hashed and words counted at a time.
-_BYTES, _HASHED, _COUNTED = 1 << 20, 1 << 16, 1 << 20
+_BYTES, _HASHED, _COUNTED = 1 << 19, 1 << 15, 1 << 17
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 #: What each byte is: 0 part of a word, 1 a blank, 2 the end of a piece. All are ASCII, so UTF-8 texts can be cut there.
@@ -72,44 +73,62 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts), lists], names=["lang", "n", "words"])
 
 
+def _extended(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Ids of phrases of one more word."""
+    return mixed(prefix * _BASE + word)
+
+
 def phrase_ids(words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The id of the `size` words from each place on, and whether they lie in one piece."""
     ids, whole = words, words != 0
     for i in range(1, size):
-        ids, whole = mixed(ids[:-1] * _BASE + words[i:]), whole[:-1] & whole[1:]
+        ids, whole = _extended(ids[:-1], words[i:]), whole[:-1] & whole[1:]
     return ids, whole
 
 
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of (word hashes, language) to distinct words with their language and count."""
+    for batch in (part for b in batches for part in batches_of(b, 0, _COUNTED)):
+        lists = batch.column(0)
+        words = lists.flatten().to_numpy().view(np.uint64)
+        found, first, n = np.unique(words, return_index=True, return_counts=True)
+        owner = np.searchsorted(lists.offsets.to_numpy() - lists.offsets[0].as_py(), first, "right") - 1
+        real = found != 0
+        yield pa.RecordBatch.from_arrays([pa.array(found[real].view(np.int64)), batch.column(1).take(pa.array(owner[real])), pa.array(n[real])], names=["next", "lang", "n"])
+
+
 def _stripes(size: int, known: np.ndarray | None):
-    """Batches of word hashes to stripes of phrases of `size` words: the phrase's prefix, next word, suffix, own id and count."""
+    """Batches of word hashes to stripes of phrases of `size` words: prefix, next word and count, and from three words on the suffix."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in batches_of(b, 0, _COUNTED)):
             words = batch.column(0).flatten().to_numpy().view(np.uint64)
-            if size == 1:
-                ids, at = words, np.flatnonzero(words)
-                prefix = suffix = np.zeros(len(words), np.uint64)
-            else:
-                part, whole = phrase_ids(words, size - 1)
-                frequent = whole & may_hold(known, part)
-                at = np.flatnonzero(frequent[:-1] & frequent[1:])
-                prefix, suffix = part[:-1], part[1:]
-                ids = mixed(prefix * _BASE + words[size - 1:])
-            _, first, n = np.unique(ids[at], return_index=True, return_counts=True)
-            at = at[first]
-            columns = [prefix[at], words[at + size - 1], suffix[at], ids[at]]
-            yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)], names=["prefix", "next", "suffix", "id", "n"])
+            part, whole = phrase_ids(words, size - 1)
+            if known is not None:
+                whole = whole & may_hold(known, part)
+            at = np.flatnonzero(whole[:-1] & whole[1:])
+            _, first, n = np.unique(_extended(part[at], words[at + size - 1]), return_index=True, return_counts=True)
+            at, n = at[first], n.astype(np.int32)
+            columns = {"prefix": part[at], "next": words[at + size - 1]} | ({"suffix": part[at + 1]} if size > 2 else {})
+            yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns.values()), pa.array(n)], names=[*columns, "n"])
     return counted
 
 
+def _identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of (prefix, next word, ...) with the id of the phrase that they make."""
+    for batch in batches:
+        prefix, word = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_extended(prefix, word).view(np.int64))], names=[*batch.schema.names, "id"])
+
+
 def _texts(known: np.ndarray):
-    """Batches of (language, text) to the language and text of words whose hash the filter may hold."""
+    """Batches of (language, text) to the texts of words whose hash the filter may hold."""
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in batches_of(b, 1, _BYTES)):
-            raw, starts, ends, hashes, owner, _ = _tokens(batch.column(0), batch.column(1))
+            raw, starts, ends, hashes, _, _ = _tokens(batch.column(0), batch.column(1))
             at = np.flatnonzero(may_hold(known, hashes))
             at = at[np.unique(hashes[at], return_index=True)[1]]
             words = [raw[starts[i]:ends[i]].tobytes().decode() for i in at]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), batch.column(0).take(pa.array(owner[at])), pa.array(words, pa.string())], names=["word", "lang", "text"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), pa.array(words, pa.string())], names=["word", "text"])
     return found
 
 
@@ -119,6 +138,49 @@ def _weakest_cut(total: Column) -> Column:
     return F.array_min(F.transform(F.arrays_zip("lefts", "rights"), lambda c, k: F.struct(score(c["lefts"], c["rights"]).alias("score"), k.alias("cut"), c["lefts"].alias("l"), c["rights"].alias("r"))))
 
 
+def _language_and_text(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
+    return docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+
+
+def _scored_phrases(texts: DataFrame, longest: int, least: int, share: int) -> DataFrame:
+    """Phrases as `mine_phrases` returns them, but with hashes of their words instead of the text."""
+    sequences = written(map_batches(texts, _sequences, "lang string, n long, words array<long>"), "word_sequences")
+    totals = sequences.groupBy("lang").agg(F.sum("n").alias("n"))
+    counts = map_batches(sequences.select("words", "lang"), _words, "next long, lang string, n long").groupBy("next").agg(F.sum("n").alias("a"), F.any_value("lang").alias("lang")).where(F.col("a") >= least)
+    none = F.array().cast("array<long>")
+    shorter = written(counts.select(F.col("next").alias("id"), "lang", "a", F.array("next").alias("words"), none.alias("lefts"), none.alias("rights")), "phrases_1")
+
+    found = []
+    for size in range(2, longest + 1):
+        known = filter_of(shorter, "id", _FILTER_BITS) if size > 2 else None  # nearly all running words are frequent ones
+        stripes = map_batches(sequences.select("words"), _stripes(size, known), "prefix long, next long, suffix long, n int" if size > 2 else "prefix long, next long, n int")
+        suffix = [F.any_value("suffix").alias("suffix")] if size > 2 else []
+        merged = stripes.groupBy("prefix", "next").agg(F.sum("n").alias("a"), *suffix).where(F.col("a") >= least)
+        merged = merged if size > 2 else merged.withColumn("suffix", F.col("next"))
+        merged = map_batches(merged, _identified, "prefix long, next long, a long, suffix long, id long")
+        start = shorter.select(F.col("id").alias("prefix"), "lang", "words", "lefts", F.col("a").alias("start_count"))
+        end = shorter.select(F.col("id").alias("suffix"), "rights", F.col("a").alias("end_count"))
+        phrases = (merged.join(start, "prefix").join(end, "suffix")
+                   .select("id", "prefix", "suffix", "lang", "a", F.concat("words", F.array("next")).alias("words"),
+                           F.concat("lefts", F.array("start_count")).alias("lefts"), F.concat(F.array("end_count"), "rights").alias("rights")))
+        shorter = written(phrases, f"phrases_{size}")
+        found.append(shorter)
+
+    candidates = reduce(DataFrame.unionByName, found)
+    # what a longer phrase holds, the phrases one word shorter at either end hold too
+    longer = candidates.where("size(words) > 2").select(F.explode(F.array_distinct(F.array("prefix", "suffix"))).alias("id"), F.col("a").alias("longer")).groupBy("id").agg(F.max("longer").alias("longer"))
+    kept = candidates.join(longer, "id", "left").where(f"longer is null or 100 * longer < {share} * a")
+    return written(kept.join(totals, "lang").withColumn("weakest", _weakest_cut(F.col("n"))).select("id", "lang", "words", "a", "weakest.l", "weakest.r", "n", "weakest.score"), "scored_phrases")
+
+
+def _spelled(phrases: DataFrame, texts: DataFrame) -> DataFrame:
+    """Phrases with their text, for which only the words in them are looked up."""
+    words = phrases.select("id", F.posexplode("words").alias("nth", "word"))
+    spellings = map_batches(texts, _texts(filter_of(words, "word", _FILTER_BITS)), "word long, text string").groupBy("word").agg(F.any_value("text").alias("text"))
+    named = words.join(spellings, "word").groupBy("id").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("nth", "text"))), lambda w: w["text"]), " ").alias("phrase"))
+    return phrases.join(named, "id").select("lang", "phrase", "a", "l", "r", "n", "score")
+
+
 def mine_phrases(docs: DataFrame, longest: int = 5, least: int = 100, share: int = 100, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Phrases of 2 to `longest` words with `least` occurrences or more: `lang`, `phrase`, `a`, `l`, `r`, `n`, `score`.
 
@@ -128,44 +190,15 @@ def mine_phrases(docs: DataFrame, longest: int = 5, least: int = 100, share: int
     score, 1000 * a * n / (l * r) rounded down. A phrase is left out if a longer one that
     holds it has `share` percent of its occurrences. Null and empty texts have no words.
     """
-    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    sequences = written(map_batches(texts, _sequences, "lang string, n long, words array<long>"), "word_sequences")
-    totals = sequences.groupBy("lang").agg(F.sum("n").alias("n"))
-
-    found, shorter = [], None
-    for size in range(1, longest + 1):
-        known = filter_of(shorter, "id", _FILTER_BITS) if shorter is not None else None
-        stripes = map_batches(sequences.select("words"), _stripes(size, known), "prefix long, next long, suffix long, id long, n long")
-        merged = (stripes.groupBy("prefix", "next").agg(F.sum("n").alias("a"), F.any_value("suffix").alias("suffix"), F.any_value("id").alias("id")).where(F.col("a") >= least))
-        if shorter is None:
-            none = F.array().cast("array<long>")
-            phrases = merged.select("id", "prefix", "suffix", "a", F.array("next").alias("words"), none.alias("lefts"), none.alias("rights"))
-        else:
-            start = shorter.select(F.col("id").alias("prefix"), "words", "lefts", F.col("a").alias("start_count"))
-            end = shorter.select(F.col("id").alias("suffix"), "rights", F.col("a").alias("end_count"))
-            phrases = (merged.join(start, "prefix").join(end, "suffix")
-                       .select("id", "prefix", "suffix", "a", F.concat("words", F.array("next")).alias("words"),
-                               F.concat("lefts", F.array("start_count")).alias("lefts"), F.concat(F.array("end_count"), "rights").alias("rights")))
-        shorter = written(phrases, f"phrases_{size}")
-        found.append(shorter)
-
-    candidates = found[1]
-    for phrases in found[2:]:
-        candidates = candidates.unionByName(phrases)
-    longer = candidates.where("size(words) > 2").select(F.explode(F.array_distinct(F.array("prefix", "suffix"))).alias("id"), F.col("a").alias("longer")).groupBy("id").agg(F.max("longer").alias("longer"))
-    kept = candidates.join(longer, "id", "left").where(f"longer is null or 100 * longer < {share} * a").select("id", "a", "words", "lefts", "rights")
-    kept = written(kept, "kept_phrases")
-
-    spelled = kept.select("id", F.posexplode("words").alias("nth", "word"))
-    spellings = map_batches(texts, _texts(filter_of(spelled, "word", _FILTER_BITS)), "word long, lang string, text string").groupBy("word").agg(F.any_value("lang").alias("lang"), F.any_value("text").alias("text"))
-    named = (spelled.join(spellings, "word").groupBy("id")
-             .agg(F.any_value("lang").alias("lang"), F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("nth", "text"))), lambda w: w["text"]), " ").alias("phrase")))
-    return (kept.join(named, "id").join(totals, "lang").withColumn("weakest", _weakest_cut(F.col("n")))
-            .select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score"))
+    texts = _language_and_text(docs, text_col, lang_col)
+    return _spelled(_scored_phrases(texts, longest, least, share), texts)
 
 
-def top_phrases(docs: DataFrame, most: int = 2000, **options) -> DataFrame:
-    """The `most` best phrases of every language with their `rank`, ties by frequency, then by text; options are those of `mine_phrases`."""
+def top_phrases(docs: DataFrame, most: int = 2000, longest: int = 5, least: int = 100, share: int = 100, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The `most` best phrases of every language with their `rank`, ties by frequency, then by text; see `mine_phrases`."""
+    texts = _language_and_text(docs, text_col, lang_col)
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
+    best = _scored_phrases(texts, longest, least, share).withColumn("place", F.rank().over(order)).where(F.col("place") <= most)  # with all ties of the last one
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = mine_phrases(docs, **options).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    ranked = _spelled(written(best, "best_phrases"), texts).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
