@@ -15,12 +15,17 @@ from gustline.schemas import TOPIC_MESSAGES
 from gustline.session import stream_location
 
 
+def _kafka_topics(topic: str | None) -> dict[str, str]:
+    """What to subscribe to: one topic, or all of the cluster."""
+    return {"subscribe": topic} if topic else {"subscribePattern": ".*"}
+
+
 def read_topic(spark: SparkSession, location: str, topic: str | None = None, fmt: str = "parquet",
                kafka_options: dict | None = None) -> DataFrame:
     """All messages a topic holds, as a batch DataFrame."""
     if fmt == "kafka":
         df = (spark.read.format("kafka").option("kafka.bootstrap.servers", location)
-              .option("subscribe", topic).option("startingOffsets", "earliest")
+              .options(**_kafka_topics(topic)).option("startingOffsets", "earliest")
               .options(**(kafka_options or {})).load())
         return df
     df = spark.read.format(fmt).schema(TOPIC_MESSAGES).load(location)
@@ -39,7 +44,7 @@ def stream_topic(spark: SparkSession, location: str, topic: str | None = None, f
     """
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", location)
-                  .option("subscribe", topic).option("startingOffsets", starting)
+                  .options(**_kafka_topics(topic)).option("startingOffsets", starting)
                   .option("failOnDataLoss", str(fail_on_data_loss).lower())
                   .options(**(kafka_options or {})))
         return reader.load()

@@ -83,3 +83,9 @@ def test_payload_text_rejects_invalid_utf8(spark):
     assert got == [None, '{"a":1}']
     assert [r.r for r in df.select(quarantine_reason("value").alias("r")).collect()] == ["not_json", "not_envelope"]
     assert [r.s for r in df.select(message_shape(payload_text("value")).alias("s")).collect()] == ["other", "other"]
+
+
+def test_without_a_name_all_topics_are_read():
+    from gustline.sources.topics import _kafka_topics
+    assert _kafka_topics("turbine-signals") == {"subscribe": "turbine-signals"}
+    assert _kafka_topics(None) == {"subscribePattern": ".*"}
