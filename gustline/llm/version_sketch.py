@@ -1,12 +1,12 @@
-"""Fingerprints of documents that tell which paragraphs two versions differ in.
-
-A fingerprint is an invertible Bloom lookup table: every distinct paragraph digest is
-entered in three cells, which hold the number, the XOR of digests and the XOR of their
-checks. Subtracting the cells of two versions leaves what only one of them has. A cell
-with a single digest gives it away; taking it out of its other cells frees further ones.
-Long documents are dealt into parts by digest, each with a table of its own; a part in
-which nothing can be taken out any more is tried again with a larger one. Spark
-expressions only.
+"""Fingerprints of documents that tell which passages two versions differ in.
+
+A fingerprint is a row of invertible Bloom lookup tables. Every distinct passage digest is
+entered in three cells of one table; cells hold the number, the XOR of digests and the XOR
+of their checks. Subtracting the cells of two versions leaves what only one of them has. A
+cell with a single digest gives it away; taking it out of its other cells frees further ones.
+The number of tables follows the number of digests, and a table is made larger until all
+its digests can be taken out again. So two fingerprints always give the exact difference,
+without their texts. Spark expressions only.
 """
 
 from __future__ import annotations
@@ -15,17 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Cells in each third of a table: first try, and what follows on failure.
-SIZES = (6, 20)
-#: Paragraphs of both versions that share a table on average.
-PART = 8
-#: Line breaks, and sentence ends before a word of six letters or more: places that
-#: depend on the text around them alone, so an edit moves no other.
-PARAGRAPH_ENDS = r"\n|(?<=[.!?|,]) (?=\p{L}{6})"
+SIZES = (7, 20)
+#: Most digests that share a table on average.
+PART = 6
+#: One word in so many ends a passage, chosen by its hash: an edit moves no other end.
+WORDS = 14
 
 
-def paragraph_digests(text: Column) -> Column:
-    """Digests of the distinct paragraphs of a text; none for an empty one."""
-    return F.array_distinct(F.transform(F.filter(F.split(text, PARAGRAPH_ENDS, -1), lambda p: p != ""), lambda p: F.xxhash64(p)))
+def passage_digests(text: Column) -> Column:
+    """Digests of the distinct passages of a text; none for an empty one.
+
+    Passages end at line breaks, after words chosen by their hash, after the first three
+    words of the text, and every 16 characters where no white space divides them.
+    """
+    divided = F.regexp_replace(text, r"\S{16}(?=\S)", "$0\n")
+    begun = F.regexp_replace(divided, r"^\s*+(?:\S++\s++){2}\S++", "$0\n")
+    words = F.transform(F.split(begun, " ", -1), lambda w: F.when(F.pmod(F.xxhash64(w), F.lit(WORDS)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+    return F.array_distinct(F.transform(F.filter(F.split(F.array_join(words, " "), "\n", -1), lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
 def _check(digest: Column) -> Column:
@@ -63,55 +69,106 @@ def subtract(a: Column, b: Column) -> Column:
 
 
 def peel(difference: Column, size: int) -> Column:
-    """Digests that only the first (`added`) or only the second version has (`removed`); null if some can't be recovered."""
-    digests = F.array().cast("array<bigint>")
-    start = F.struct(difference.alias("cells"), digests.alias("added"), digests.alias("removed"), F.lit(False).alias("over"))
-
-    def step(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["digest"])))
-        return F.when(state["over"], state).otherwise(_let(F.get(single, F.lit(0)), lambda c: F.when(
-            c.isNull(), F.struct(state["cells"].alias("cells"), state["added"].alias("added"), state["removed"].alias("removed"), F.lit(True).alias("over"))).otherwise(F.struct(
-                _let(_mask(c["digest"], size), lambda mask: F.transform(state["cells"], lambda x, i: F.when(F.getbit(mask, i) == 1, F.struct(
-                    (x["n"] - c["n"]).alias("n"), x["digest"].bitwiseXOR(c["digest"]).alias("digest"), x["check"].bitwiseXOR(c["check"]).alias("check"))).otherwise(x))).alias("cells"),
-                F.when(c["n"] > 0, F.concat(state["added"], F.array(c["digest"]))).otherwise(state["added"]).alias("added"),
-                F.when(c["n"] < 0, F.concat(state["removed"], F.array(c["digest"]))).otherwise(state["removed"]).alias("removed"),
-                F.lit(False).alias("over")))))
+    """Digests that only the first (`added`) or only the second version has (`removed`); null if some can't be recovered.
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(3 * size)), start, step, lambda s: F.when(
-        F.forall(s["cells"], lambda c: (c["n"] == 0) & (c["digest"] == 0)), F.struct(s["added"].alias("added"), s["removed"].alias("removed"))))
+    Each round takes out all digests that lie alone in a cell. They are the last ones when
+    their checks make up those of a whole third.
+    """
+    state = lambda cells, added, removed, over, solved: F.struct(cells.alias("cells"), added.alias("added"), removed.alias("removed"), over.alias("over"), solved.alias("solved"))
+    none = F.array().cast("array<bigint>")
+    alone = lambda cells: F.filter(cells, lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["digest"])))
+    side = lambda free, n: F.array_distinct(F.transform(F.filter(free, lambda c: c["n"] == n), lambda c: c["digest"]))
+    rest = lambda cells, found: F.aggregate(F.concat(found["added"], found["removed"]), F.aggregate(F.slice(cells, 1, size), F.lit(0).cast("long"), lambda x, c: x.bitwiseXOR(c["check"])),
+                                            lambda x, d: x.bitwiseXOR(_check(d)))
+
+    def take(s: Column, found: Column) -> Column:
+        stuck = F.size(found["added"]) + F.size(found["removed"]) == 0
+        return _let(rest(s["cells"], found) == 0, lambda last: state(
+            F.when(last | stuck, s["cells"]).otherwise(subtract(s["cells"], subtract(sketch(found["added"], size), sketch(found["removed"], size)))),
+            F.concat(s["added"], found["added"]), F.concat(s["removed"], found["removed"]), last | stuck, last))
+
+    rounds = F.aggregate(F.sequence(F.lit(1), F.lit(size)), state(difference, none, none, F.lit(False), F.lit(False)), lambda s, _: F.when(s["over"], s).otherwise(
+        _let(alone(s["cells"]), lambda free: _let(F.struct(side(free, 1).alias("added"), side(free, -1).alias("removed")), lambda found: take(s, found)))))
+    return _let(rounds, lambda s: F.when(s["solved"], F.struct(s["added"].alias("added"), s["removed"].alias("removed"))))
+
+
+def _frees(digests: Column, size: int) -> Column:
+    """Whether all digests can be taken out of a table of this size again."""
+    shared = lambda seen, mask: F.struct(seen["once"].bitwiseOR(mask).alias("once"), seen["twice"].bitwiseOR(seen["once"].bitwiseAND(mask)).alias("twice"))
+    none = F.struct(F.lit(0).cast("long").alias("once"), F.lit(0).cast("long").alias("twice"))
+    single = lambda masks: F.aggregate(masks, none, shared, lambda seen: seen["once"].bitwiseAND(F.bitwise_not(seen["twice"])))
+    left = F.aggregate(F.sequence(F.lit(1), F.lit(size)), F.transform(digests, lambda d: _mask(d, size)), lambda masks, _: F.when(F.size(masks) == 0, masks).otherwise(
+        _let(single(masks), lambda free: F.filter(masks, lambda m: m.bitwiseAND(free) == 0))))
+    return F.size(left) == 0
+
+
+def _table(digests: Column) -> Column:
+    """The smallest table that gives all digests back; if none does, each gets a cell of its own for all three entries."""
+    small, large = SIZES
+    own = F.transform(digests, lambda d: F.struct(F.lit(3).alias("n"), d.alias("digest"), _check(d).alias("check")))
+    return F.when(_frees(digests, small), sketch(digests, small)).when(_frees(digests, large), sketch(digests, large)).otherwise(own)
+
+
+def tables(digests: Column) -> Column:
+    """The fingerprint of a set of digests, dealt to tables by their hash.
+
+    The number of tables is a power of two. They are dealt in two steps, so that the work grows
+    little faster than the number of digests.
+    """
+    bits = F.greatest(F.ceil(F.log2(F.size(digests) / PART)), F.lit(0)).cast("int")
+    deal = lambda some, n, seed, use: F.transform(F.sequence(F.lit(0), n - 1), lambda part: _let(F.filter(some, lambda d: F.pmod(F.hash(d, F.lit(seed)), n) == part), use))
+    power = lambda n: F.call_function("shiftleft", F.lit(1), n.cast("int"))
+    return _let(bits, lambda b: F.flatten(deal(digests, power(F.floor(b / 2)), 2, lambda some: deal(some, power(F.ceil(b / 2)), 3, _table))))
 
 
-def likeness(a: Column, b: Column, added: Column) -> Column:
-    """Jaccard similarity of two digest sets from their sizes and what only `a` has; 1 for two empty ones."""
-    common = F.size(a) - F.size(added)
-    union = F.size(b) + F.size(added)
-    return F.when(union == 0, F.lit(1.0)).otherwise(common / union)
+def _peeled(cells: Column) -> Column:
+    """`peel` for a table of either size; null for any other."""
+    small, large = SIZES
+    return F.when(F.size(cells) == 3 * small, peel(cells, small)).when(F.size(cells) == 3 * large, peel(cells, large))
 
 
-def _dealt(a: Column, b: Column, parts: Column, seed: int, use) -> Column:
-    """`use` of what `a` and `b` hold in each of `parts` parts, dealt by a hash of the digests."""
-    return _let(parts, lambda n: F.transform(F.sequence(F.lit(0), n - 1), lambda part: _let(
-        F.filter(a, lambda d: F.pmod(F.xxhash64(d, F.lit(seed)), n) == part), lambda x: _let(
-            F.filter(b, lambda d: F.pmod(F.xxhash64(d, F.lit(seed)), n) == part), lambda y: use(x, y)))))
+def digests_of(cells: Column) -> Column:
+    """All digests entered in one table. Mostly each lies alone in some cell, else they are peeled."""
+    alone = F.array_distinct(F.transform(F.filter(cells, lambda c: c["n"] == 1), lambda c: c["digest"]))
+    return _let(alone, lambda found: F.when(3 * F.size(found) == F.aggregate(cells, F.lit(0), lambda n, c: n + c["n"]), found).otherwise(
+        F.coalesce(_peeled(cells)["added"], F.transform(cells, lambda c: c["digest"]))))
 
 
 def difference(a: Column, b: Column) -> Column:
-    """Digests that only `a` (`added`) or only `b` has (`removed`), recovered from the tables of their parts.
+    """Digests that only fingerprint `a` (`added`) or only `b` has (`removed`).
 
-    Digests are dealt twice, so that the work grows little faster than their number.
-    A part that even the larger table can't resolve is compared digest by digest.
+    Tables are subtracted one by one. Where the difference is too large for them, or they
+    differ in size, each is emptied by itself, which its size allows.
     """
-    parts = lambda x, y: F.ceil((F.size(x) + F.size(y) + 1) / PART)
     plain = lambda x, y: F.struct(F.array_except(x, y).alias("added"), F.array_except(y, x).alias("removed"))
-    solve = lambda x, y: F.coalesce(*(peel(subtract(sketch(x, size), sketch(y, size)), size) for size in SIZES), plain(x, y))
-    solved = F.flatten(_dealt(a, b, F.ceil(F.sqrt(parts(a, b))).cast("int"), 2, lambda x, y: _dealt(x, y, parts(x, y).cast("int"), 3, solve)))
-    return _let(solved, lambda all_parts: F.struct(F.flatten(F.transform(all_parts, lambda p: p["added"])).alias("added"),
-                                                   F.flatten(F.transform(all_parts, lambda p: p["removed"])).alias("removed")))
+    one = lambda x, y: F.coalesce(F.when(F.size(x) == F.size(y), _let(subtract(x, y), _peeled)), _let(digests_of(x), lambda p: _let(digests_of(y), lambda q: plain(p, q))))
+    every = lambda all_tables: F.flatten(F.transform(all_tables, digests_of))
+    found = F.when(F.size(a) == F.size(b), F.zip_with(a, b, one)).otherwise(_let(every(a), lambda p: _let(every(b), lambda q: F.array(plain(p, q)))))
+    return _let(found, lambda parts: F.struct(F.flatten(F.transform(parts, lambda p: p["added"])).alias("added"), F.flatten(F.transform(parts, lambda p: p["removed"])).alias("removed")))
+
+
+def _entered(all_tables: Column) -> Column:
+    """Number of digests in a fingerprint; each is entered three times."""
+    return F.aggregate(all_tables, F.lit(0), lambda n, cells: n + F.aggregate(cells, F.lit(0), lambda m, c: m + c["n"])) / 3
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of the passages behind two fingerprints; 1 for two empty ones."""
+    return _let(F.struct(_entered(a).alias("a"), _entered(b).alias("b"), F.size(difference(a, b)["added"]).alias("added")), lambda n: F.when(
+        n["b"] + n["added"] == 0, F.lit(1.0)).otherwise((n["a"] - n["added"]) / (n["b"] + n["added"])))
+
+
+def as_text(all_tables: Column) -> Column:
+    """A fingerprint as a string: tables end in `;`, cells in `,`; number, digest and check in hexadecimal, nothing for an empty cell."""
+    cell = lambda c: F.when(c["n"] == 0, F.lit("")).otherwise(F.concat_ws(":", F.hex(c["n"]), F.hex(c["digest"]), F.hex(c["check"])))
+    return F.array_join(F.transform(all_tables, lambda cells: F.array_join(F.transform(cells, cell), ",")), ";")
 
 
-def as_text(cells: Column) -> Column:
-    """A table as a string: number and digests of each cell in hexadecimal."""
-    return F.array_join(F.transform(cells, lambda c: F.concat_ws(":", F.hex(c["n"]), F.hex(c["digest"]))), ",")
+def from_text(text: Column) -> Column:
+    """The fingerprint that `as_text` wrote."""
+    number = lambda fields, i: F.coalesce(F.conv(F.get(fields, F.lit(i)), 16, -10).cast("long"), F.lit(0).cast("long"))
+    cell = lambda c: _let(F.split(c, ":"), lambda f: F.struct(number(f, 0).cast("int").alias("n"), number(f, 1).alias("digest"), number(f, 2).alias("check")))
+    return F.transform(F.split(text, ";", -1), lambda cells: F.transform(F.split(cells, ",", -1), cell))
 
 
 def fingerprint_versions(versions: DataFrame) -> DataFrame:
@@ -119,11 +176,11 @@ def fingerprint_versions(versions: DataFrame) -> DataFrame:
 
     Takes `doc_id` and the three texts (null: empty); returns `doc_id`, `n_chars`,
     `edited_sha256`, `fingerprint`, `edited_fingerprint`, `near_edited` and `near_next`.
-    Rows are neither merged nor dropped.
+    Rows are neither merged nor dropped; other columns are ignored.
     """
     texts = versions.select("doc_id", *(F.coalesce(c, F.lit("")).alias(c) for c in ("text", "edited", "next_text")))
-    rows = texts.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                        paragraph_digests(F.col("text")).alias("own"), paragraph_digests(F.col("edited")).alias("other"), paragraph_digests(F.col("next_text")).alias("next"))
-    near = lambda other: _let(difference(F.col("own"), F.col(other)), lambda d: likeness(F.col("own"), F.col(other), d["added"]))
-    return rows.select("doc_id", "n_chars", "edited_sha256", as_text(sketch(F.col("own"), SIZES[0])).alias("fingerprint"),
-                       as_text(sketch(F.col("other"), SIZES[0])).alias("edited_fingerprint"), near("other").alias("near_edited"), near("next").alias("near_next"))
+    digests = texts.select("doc_id", F.char_length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                           *(passage_digests(F.col(c)).alias(c) for c in ("text", "edited", "next_text")))
+    prints = digests.select("doc_id", "n_chars", "edited_sha256", *(tables(F.col(c)).alias(c) for c in ("text", "edited", "next_text")))
+    return prints.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("text")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
+                         likeness(F.col("text"), F.col("edited")).alias("near_edited"), likeness(F.col("text"), F.col("next_text")).alias("near_next"))

@@ -184,9 +184,38 @@ def test_sketches_recover_the_difference_of_sets(spark):
     for _ in range(60):
         common = [rng.getrandbits(63) for _ in range(rng.choice([0, 3, 40]))]
         rows.append((common + [rng.getrandbits(63) for _ in range(rng.randint(0, 9))], common + [rng.getrandbits(63) for _ in range(rng.choice([0, 2, 60]))]))
-    out = spark.createDataFrame(rows, "a array<long>, b array<long>").select("a", "b", version_sketch.difference(F.col("a"), F.col("b")).alias("d"))
+    out = spark.createDataFrame(rows, "a array<long>, b array<long>").withColumns({"s": version_sketch.tables(F.col("a")), "t": version_sketch.tables(F.col("b"))})
+    out = out.select("a", "b", version_sketch.difference(F.col("s"), F.col("t")).alias("d"), *(F.flatten(F.transform(c, version_sketch.digests_of)).alias(c) for c in "st"))
     for r in out.collect():
         assert (set(r.d.added), set(r.d.removed)) == (set(r.a) - set(r.b), set(r.b) - set(r.a))
+        assert (sorted(r.s), sorted(r.t)) == (sorted(r.a), sorted(r.b))
     one = version_sketch.peel(version_sketch.subtract(version_sketch.sketch(F.col("a"), 20), version_sketch.sketch(F.col("b"), 20)), 20)
     small = spark.createDataFrame([([1, 2, 3], [3, 4])], "a array<long>, b array<long>").select(one.alias("d")).first().d
     assert (sorted(small.added), small.removed) == ([1, 2], [4])
+
+
+def test_likeness_follows_from_the_fingerprints_alone(spark):
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) for _ in range(n))
+    texts = [prose(n) for n in (1, 3, 20, 20, 25, 60, 400, 9000)] + ["", None, "same " * 500, "\u6f22\u5b57" * 40, "x" * 5000, "\n\n", " \t "]
+    texts += texts[:3]
+    edit = lambda text: text[:len(text) - len(text) // 3] + "Z" * (len(text) // 3)
+    rows = [(i, text, text and edit(text), texts[i - 1], "kept out") for i, text in enumerate(texts)]
+    versions = spark.createDataFrame(rows, "doc_id int, text string, edited string, next_text string, fingerprint string")
+    found = version_sketch.fingerprint_versions(versions)
+    sets = {r.doc_id: [set(x) for x in r[1:]] for r in versions.select("doc_id", *(
+        version_sketch.passage_digests(F.coalesce(c, F.lit(""))).alias(c) for c in ("text", "edited", "next_text"))).collect()}
+    alike = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    a, b = (version_sketch.from_text(F.col(c)) for c in ("fingerprint", "edited_fingerprint"))
+    result = found.withColumn("again", version_sketch.likeness(a, b)).collect()
+    assert len(result) == len(texts)
+    for r in result:
+        own, edited, following = sets[r.doc_id]
+        assert r.near_edited == r.again == pytest.approx(alike(own, edited))
+        assert r.near_next == pytest.approx(alike(own, following))
+        assert r.n_chars == len(texts[r.doc_id] or "")
+        if len((texts[r.doc_id] or "").split()) >= 20:
+            assert r.near_edited > 0
+    prints = {r.doc_id: r.fingerprint for r in result}
+    assert all(prints[i] == prints[j] for i in prints for j in prints if (texts[i] or "") == (texts[j] or ""))
+    assert version_sketch.fingerprint_versions(versions.limit(0)).count() == 0
