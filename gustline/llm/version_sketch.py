@@ -1,12 +1,12 @@
 """Fingerprints of documents that tell which passages two versions differ in.
 
 A fingerprint is a row of invertible Bloom lookup tables. Every distinct passage digest is
-entered in three cells of one table; cells hold the number, the XOR of digests and the XOR
-of their checks. Subtracting the cells of two versions leaves what only one of them has. A
-cell with a single digest gives it away; taking it out of its other cells frees further ones.
-The number of tables follows the number of digests, and a table is made larger until all
-its digests can be taken out again. So two fingerprints always give the exact difference,
-without their texts. Spark expressions only.
+added to three cells of one table. Subtracting the cells of two versions leaves what only
+one of them has. A digest carries its own check, so a cell that holds a single one, with
+either sign, gives it away; taking it out of its other cells frees further ones. The number
+of tables follows the number of digests, and a table is made larger until all its digests
+can be taken out again. So two fingerprints always give the exact difference, without their
+texts. Spark expressions only.
 """
 
 from __future__ import annotations
@@ -22,6 +22,19 @@ PART = 6
 WORDS = 14
 
 
+#: Low bits of a digest that check the 36 above them. Sums of all digests of a table fit in a long.
+CHECK_BITS = 20
+
+
+def _check(digest: Column) -> Column:
+    return F.hash(F.shiftright(digest, CHECK_BITS)).bitwiseAND(F.lit((1 << CHECK_BITS) - 1))
+
+
+def with_check(hashes: Column) -> Column:
+    """Digests of an array of 64-bit hashes."""
+    return F.transform(F.transform(hashes, lambda h: F.shiftleft(F.shiftrightunsigned(h, 28), CHECK_BITS)), lambda d: d + _check(d))
+
+
 def passage_digests(text: Column) -> Column:
     """Digests of the distinct passages of a text; none for an empty one.
 
@@ -31,21 +44,18 @@ def passage_digests(text: Column) -> Column:
     divided = F.regexp_replace(text, r"\S{16}(?=\S)", "$0\n")
     begun = F.regexp_replace(divided, r"^\s*+(?:\S++\s++){2}\S++", "$0\n")
     words = F.transform(F.split(begun, " ", -1), lambda w: F.when(F.pmod(F.xxhash64(w), F.lit(WORDS)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
-    return F.array_distinct(F.transform(F.filter(F.split(F.array_join(words, " "), "\n", -1), lambda p: p != ""), lambda p: F.xxhash64(p)))
-
-
-def _check(digest: Column) -> Column:
-    return F.xxhash64(digest, F.lit(1))
+    passages = F.filter(F.split(F.array_join(words, " "), "\n", -1), lambda p: p != "")
+    return F.array_distinct(with_check(F.transform(passages, lambda p: F.xxhash64(p))))
 
 
-def _places(digest: Column, size: int) -> list[Column]:
-    """The cells of a digest, one in each third."""
-    return [(F.pmod(F.shiftrightunsigned(digest, 20 * i), F.lit(size)) + i * size).cast("int") for i in range(3)]
+def _place(digest: Column, size: int, third: int) -> Column:
+    """The cell of a digest within a third of the table."""
+    return F.shiftright(digest, CHECK_BITS + 12 * third) % size
 
 
 def _mask(digest: Column, size: int) -> Column:
     """The cells of a digest as bits of a long; a table has fewer than 64."""
-    a, b, c = (F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in _places(digest, size))
+    a, b, c = (F.call_function("shiftleft", F.lit(1 << i * size).cast("long"), _place(digest, size, i).cast("int")) for i in range(3))
     return a.bitwiseOR(b).bitwiseOR(c)
 
 
@@ -54,42 +64,44 @@ def _let(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def sketch(digests: Column, size: int) -> Column:
-    """The table of a set of digests: 3 * `size` cells of `n`, `digest` and `check`."""
-    zero = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("digest"), F.lit(0).cast("long").alias("check"))
-    add = lambda cell, e: F.struct((cell["n"] + 1).alias("n"), cell["digest"].bitwiseXOR(e).alias("digest"), cell["check"].bitwiseXOR(_check(e)).alias("check"))
-    third = lambda i: _let(F.transform(digests, lambda d: _places(d, size)[i]), lambda at: F.transform(
-        F.sequence(F.lit(i * size), F.lit((i + 1) * size - 1)), lambda cell: F.aggregate(F.filter(digests, lambda d, k: F.get(at, k) == cell), zero, add)))
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda x, y: x + y)
+
+
+def _cells(digests: Column, size: int) -> Column:
+    """3 * `size` cells, each the sum of its digests; one that is to be taken out is negative."""
+    third = lambda i: _let(F.transform(digests, lambda d: _place(F.abs(d), size, i)), lambda at: F.transform(
+        F.sequence(F.lit(0).cast("long"), F.lit(size - 1).cast("long")), lambda cell: _sum(F.filter(digests, lambda d, k: F.get(at, k) == cell))))
     return F.concat(third(0), third(1), third(2))
 
 
+def sketch(digests: Column, size: int) -> Column:
+    """The table of a set of digests: their number, then 3 * `size` cells."""
+    return F.concat(F.array(F.size(digests).cast("long")), _cells(digests, size))
+
+
 def subtract(a: Column, b: Column) -> Column:
-    """Cell by cell what is left of `a` without `b`."""
-    return F.zip_with(a, b, lambda x, y: F.struct((x["n"] - y["n"]).alias("n"), x["digest"].bitwiseXOR(y["digest"]).alias("digest"), x["check"].bitwiseXOR(y["check"]).alias("check")))
+    """What is left of table `a` without `b`."""
+    return F.zip_with(a, b, lambda x, y: x - y)
 
 
 def peel(difference: Column, size: int) -> Column:
-    """Digests that only the first (`added`) or only the second version has (`removed`); null if some can't be recovered.
+    """Digests that only the first version has, and negated those that only the second has; null if some can't be recovered.
 
     Each round takes out all digests that lie alone in a cell. They are the last ones when
-    their checks make up those of a whole third.
+    they add up to a whole third.
     """
-    state = lambda cells, added, removed, over, solved: F.struct(cells.alias("cells"), added.alias("added"), removed.alias("removed"), over.alias("over"), solved.alias("solved"))
-    none = F.array().cast("array<bigint>")
-    alone = lambda cells: F.filter(cells, lambda c: (F.abs(c["n"]) == 1) & (c["check"] == _check(c["digest"])))
-    side = lambda free, n: F.array_distinct(F.transform(F.filter(free, lambda c: c["n"] == n), lambda c: c["digest"]))
-    rest = lambda cells, found: F.aggregate(F.concat(found["added"], found["removed"]), F.aggregate(F.slice(cells, 1, size), F.lit(0).cast("long"), lambda x, c: x.bitwiseXOR(c["check"])),
-                                            lambda x, d: x.bitwiseXOR(_check(d)))
+    state = lambda cells, found, over, solved: F.struct(cells.alias("cells"), found.alias("found"), over.alias("over"), solved.alias("solved"))
+    single = lambda d: (d != 0) & (d.bitwiseAND(F.lit((1 << CHECK_BITS) - 1)) == _check(d))
+    alone = lambda cells: F.array_distinct(F.filter(cells, lambda c: single(F.abs(c))))
 
-    def take(s: Column, found: Column) -> Column:
-        stuck = F.size(found["added"]) + F.size(found["removed"]) == 0
-        return _let(rest(s["cells"], found) == 0, lambda last: state(
-            F.when(last | stuck, s["cells"]).otherwise(subtract(s["cells"], subtract(sketch(found["added"], size), sketch(found["removed"], size)))),
-            F.concat(s["added"], found["added"]), F.concat(s["removed"], found["removed"]), last | stuck, last))
+    def take(s: Column, free: Column) -> Column:
+        return _let(_sum(F.slice(s["cells"], 1, size)) == _sum(free), lambda last: _let(last | (F.size(free) == 0), lambda over: state(
+            F.when(over, s["cells"]).otherwise(subtract(s["cells"], _cells(free, size))), F.concat(s["found"], free), over, last)))
 
-    rounds = F.aggregate(F.sequence(F.lit(1), F.lit(size)), state(difference, none, none, F.lit(False), F.lit(False)), lambda s, _: F.when(s["over"], s).otherwise(
-        _let(alone(s["cells"]), lambda free: _let(F.struct(side(free, 1).alias("added"), side(free, -1).alias("removed")), lambda found: take(s, found)))))
-    return _let(rounds, lambda s: F.when(s["solved"], F.struct(s["added"].alias("added"), s["removed"].alias("removed"))))
+    start = state(F.slice(difference, 2, 3 * size), F.array().cast("array<bigint>"), F.lit(False), F.lit(False))
+    rounds = F.aggregate(F.sequence(F.lit(1), F.lit(size)), start, lambda s, _: F.when(s["over"], s).otherwise(_let(alone(s["cells"]), lambda free: take(s, free))))
+    return _let(rounds, lambda s: F.when(s["solved"], s["found"]))
 
 
 def _frees(digests: Column, size: int) -> Column:
@@ -103,9 +115,9 @@ def _frees(digests: Column, size: int) -> Column:
 
 
 def _table(digests: Column) -> Column:
-    """The smallest table that gives all digests back; if none does, each gets a cell of its own for all three entries."""
+    """The smallest table that gives all digests back; if none does, the digests themselves after their negated number."""
     small, large = SIZES
-    own = F.transform(digests, lambda d: F.struct(F.lit(3).alias("n"), d.alias("digest"), _check(d).alias("check")))
+    own = F.concat(F.array(-F.size(digests).cast("long")), digests)
     return F.when(_frees(digests, small), sketch(digests, small)).when(_frees(digests, large), sketch(digests, large)).otherwise(own)
 
 
@@ -121,17 +133,15 @@ def tables(digests: Column) -> Column:
     return _let(bits, lambda b: F.flatten(deal(digests, power(F.floor(b / 2)), 2, lambda some: deal(some, power(F.ceil(b / 2)), 3, _table))))
 
 
-def _peeled(cells: Column) -> Column:
-    """`peel` for a table of either size; null for any other."""
+def _peeled(table: Column) -> Column:
+    """`peel` for a table of either size."""
     small, large = SIZES
-    return F.when(F.size(cells) == 3 * small, peel(cells, small)).when(F.size(cells) == 3 * large, peel(cells, large))
+    return F.when(F.size(table) == 3 * small + 1, peel(table, small)).otherwise(peel(table, large))
 
 
-def digests_of(cells: Column) -> Column:
-    """All digests entered in one table. Mostly each lies alone in some cell, else they are peeled."""
-    alone = F.array_distinct(F.transform(F.filter(cells, lambda c: c["n"] == 1), lambda c: c["digest"]))
-    return _let(alone, lambda found: F.when(3 * F.size(found) == F.aggregate(cells, F.lit(0), lambda n, c: n + c["n"]), found).otherwise(
-        F.coalesce(_peeled(cells)["added"], F.transform(cells, lambda c: c["digest"]))))
+def digests_of(table: Column) -> Column:
+    """All digests entered in one table."""
+    return F.when(F.get(table, F.lit(0)) < 0, F.slice(table, F.lit(2), F.size(table))).otherwise(_peeled(table))
 
 
 def difference(a: Column, b: Column) -> Column:
@@ -140,16 +150,17 @@ def difference(a: Column, b: Column) -> Column:
     Tables are subtracted one by one. Where the difference is too large for them, or they
     differ in size, each is emptied by itself, which its size allows.
     """
-    plain = lambda x, y: F.struct(F.array_except(x, y).alias("added"), F.array_except(y, x).alias("removed"))
-    one = lambda x, y: F.coalesce(F.when(F.size(x) == F.size(y), _let(subtract(x, y), _peeled)), _let(digests_of(x), lambda p: _let(digests_of(y), lambda q: plain(p, q))))
+    plain = lambda x, y: F.concat(F.array_except(x, y), F.transform(F.array_except(y, x), lambda d: -d))
+    alike = lambda x, y: (F.size(x) == F.size(y)) & (F.get(x, F.lit(0)) >= 0) & (F.get(y, F.lit(0)) >= 0)
+    one = lambda x, y: F.coalesce(F.when(alike(x, y), _let(subtract(x, y), _peeled)), _let(digests_of(x), lambda p: _let(digests_of(y), lambda q: plain(p, q))))
     every = lambda all_tables: F.flatten(F.transform(all_tables, digests_of))
-    found = F.when(F.size(a) == F.size(b), F.zip_with(a, b, one)).otherwise(_let(every(a), lambda p: _let(every(b), lambda q: F.array(plain(p, q)))))
-    return _let(found, lambda parts: F.struct(F.flatten(F.transform(parts, lambda p: p["added"])).alias("added"), F.flatten(F.transform(parts, lambda p: p["removed"])).alias("removed")))
+    found = F.when(F.size(a) == F.size(b), F.flatten(F.zip_with(a, b, one))).otherwise(_let(every(a), lambda p: _let(every(b), lambda q: plain(p, q))))
+    return _let(found, lambda all_found: F.struct(F.filter(all_found, lambda d: d > 0).alias("added"), F.transform(F.filter(all_found, lambda d: d < 0), lambda d: -d).alias("removed")))
 
 
 def _entered(all_tables: Column) -> Column:
-    """Number of digests in a fingerprint; each is entered three times."""
-    return F.aggregate(all_tables, F.lit(0), lambda n, cells: n + F.aggregate(cells, F.lit(0), lambda m, c: m + c["n"])) / 3
+    """Number of digests in a fingerprint."""
+    return _sum(F.transform(all_tables, lambda table: F.abs(F.get(table, F.lit(0)))))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -159,16 +170,14 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def as_text(all_tables: Column) -> Column:
-    """A fingerprint as a string: tables end in `;`, cells in `,`; number, digest and check in hexadecimal, nothing for an empty cell."""
-    cell = lambda c: F.when(c["n"] == 0, F.lit("")).otherwise(F.concat_ws(":", F.hex(c["n"]), F.hex(c["digest"]), F.hex(c["check"])))
-    return F.array_join(F.transform(all_tables, lambda cells: F.array_join(F.transform(cells, cell), ",")), ";")
+    """A fingerprint as a string: tables end in `;`, their numbers in `,`; hexadecimal, nothing for 0."""
+    return F.array_join(F.transform(all_tables, lambda table: F.array_join(F.transform(table, lambda c: F.when(c == 0, F.lit("")).otherwise(F.hex(c))), ",")), ";")
 
 
 def from_text(text: Column) -> Column:
     """The fingerprint that `as_text` wrote."""
-    number = lambda fields, i: F.coalesce(F.conv(F.get(fields, F.lit(i)), 16, -10).cast("long"), F.lit(0).cast("long"))
-    cell = lambda c: _let(F.split(c, ":"), lambda f: F.struct(number(f, 0).cast("int").alias("n"), number(f, 1).alias("digest"), number(f, 2).alias("check")))
-    return F.transform(F.split(text, ";", -1), lambda cells: F.transform(F.split(cells, ",", -1), cell))
+    number = lambda c: F.when(c == "", F.lit(0).cast("long")).otherwise(F.conv(c, 16, -10).cast("long"))
+    return F.transform(F.split(text, ";", -1), lambda table: F.transform(F.split(table, ",", -1), number))
 
 
 def fingerprint_versions(versions: DataFrame) -> DataFrame:

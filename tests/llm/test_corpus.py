@@ -184,14 +184,16 @@ def test_sketches_recover_the_difference_of_sets(spark):
     for _ in range(60):
         common = [rng.getrandbits(63) for _ in range(rng.choice([0, 3, 40]))]
         rows.append((common + [rng.getrandbits(63) for _ in range(rng.randint(0, 9))], common + [rng.getrandbits(63) for _ in range(rng.choice([0, 2, 60]))]))
-    out = spark.createDataFrame(rows, "a array<long>, b array<long>").withColumns({"s": version_sketch.tables(F.col("a")), "t": version_sketch.tables(F.col("b"))})
+    sets = spark.createDataFrame(rows, "a array<long>, b array<long>").select(*(version_sketch.with_check(F.col(c)).alias(c) for c in "ab"))
+    out = sets.withColumns({"s": version_sketch.tables(F.col("a")), "t": version_sketch.tables(F.col("b"))})
     out = out.select("a", "b", version_sketch.difference(F.col("s"), F.col("t")).alias("d"), *(F.flatten(F.transform(c, version_sketch.digests_of)).alias(c) for c in "st"))
     for r in out.collect():
         assert (set(r.d.added), set(r.d.removed)) == (set(r.a) - set(r.b), set(r.b) - set(r.a))
         assert (sorted(r.s), sorted(r.t)) == (sorted(r.a), sorted(r.b))
     one = version_sketch.peel(version_sketch.subtract(version_sketch.sketch(F.col("a"), 20), version_sketch.sketch(F.col("b"), 20)), 20)
-    small = spark.createDataFrame([([1, 2, 3], [3, 4])], "a array<long>, b array<long>").select(one.alias("d")).first().d
-    assert (sorted(small.added), small.removed) == ([1, 2], [4])
+    few = sets.select(F.slice("a", 1, 3).alias("a"), F.concat(F.slice("a", 3, 1), F.slice("b", -1, 1)).alias("b")).where("size(a) = 3 and size(b) = 2 and a[2] != b[1]")
+    few = few.select("a", "b", one.alias("d")).collect()
+    assert few and all(sorted(r.d) == sorted([*r.a[:2], -r.b[1]]) for r in few)
 
 
 def test_likeness_follows_from_the_fingerprints_alone(spark):
