@@ -7,6 +7,8 @@ import os
 import shutil
 import tempfile
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import lru_cache
 
 import numpy as np
@@ -18,6 +20,8 @@ from gustline.session import run_folder
 
 #: ASCII white space; everything between is a word.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Folders written inside the innermost `passing_tables`; null outside of any.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,10 +35,38 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Tables that `written` makes inside are deleted at the end.
+
+    Gives a function that works like `written` for a table that is to outlive them. It belongs
+    to the surrounding `passing_tables`, if there is one.
+    """
+    around, made = _passing.get(), []
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        inner = _passing.set(around)
+        try:
+            return written(df, name)
+        finally:
+            _passing.reset(inner)
+
+    outer = _passing.set(made)
+    try:
+        yield kept
+    finally:
+        _passing.reset(outer)
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @lru_cache(maxsize=1)
 def _package_archive() -> str:
     root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
