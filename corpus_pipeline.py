@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gustline.llm import language_id, line_dedup, mixing, near_duplicates, piece_encoding
 from gustline.llm.queries import tokenizer_file
-from gustline.llm.tables import read_table, written
+from gustline.llm.tables import passing_tables, read_table
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -60,8 +60,11 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents table in `folder`."""
+    """All stages over the documents table in `folder`. Only the last one's table is left on disk."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), f"stage_{name}")
+    with passing_tables(spark) as result:
+        for name, stage in STAGES:
+            with passing_tables(spark) as kept:
+                write = result if name == STAGES[-1][0] else kept
+                docs = write(stage(spark, docs, folder), f"stage_{name}")
     return docs
