@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from gustline.llm import phrase_mining
 
 
@@ -43,6 +45,16 @@ def test_phrases_equal_a_count_of_all_runs(spark):
     assert phrase_mining.top_phrases(frame.limit(0)).count() == 0
 
 
+def test_rare_phrases_are_not_shuffled_with_their_words(spark, monkeypatch):
+    made, stripes = {}, phrase_mining._stripes
+    monkeypatch.setattr(phrase_mining, "_stripes", lambda size, *known: made.setdefault(size, stripes(size, *known)))
+    docs = spark.createDataFrame([("often met", "en")] * 20 + [(f"often rare{i}", "en") for i in range(19)] + [(None, None)], "text string, lang string")
+    assert [r.phrase for r in phrase_mining.top_phrases(docs, least=20).collect()] == ["often met"]
+    text = pa.RecordBatch.from_pydict({"lang": ["en"], "text": ["often met often rare1 met"]})
+    words = [b.select(["words"]) for b in phrase_mining._sequences(iter([text]))]
+    assert sum(b.num_rows for b in made[2](iter(words))) == 1  # neither the rare word nor the rare pair "met often"
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     a, n, left, right = 3 * 10 ** 12 + 7, 9 * 10 ** 13 + 1, 4 * 10 ** 12 + 1, 5 * 10 ** 12 + 3
     row = spark.createDataFrame([(a, n, [left], [right])], "a long, n long, lefts array<long>, rights array<long>")
