Live signal board: parse each message once

Symptom: the live_signal_status query took 1606 CPU seconds a GB of messages, nearly all in the stage that decodes them.
Evidence: before it takes a signals map apart, Spark drops rows whose map is null or empty. That filter was pushed below the decoding, and its condition held the whole JSON parsing several times over, on top of the parsing for the rows themselves.
Fix: explode_signals has an option that keeps such rows, so Spark adds no filter. They have no number, and the board already leaves out what has none. Other reports keep the filter, which is cheap for a stored table.
Effect: at 1 GB of input CPU 477 -> 284 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 48 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1754 -> 845 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 98 -> 52 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 440 -> 261 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 39 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from gustline.functions.numbers import reading_number
 
 
-def explode_signals(table: DataFrame, *keep: str) -> DataFrame:
+def explode_signals(table: DataFrame, *keep: str, outer: bool = False) -> DataFrame:
     """One row per map entry: the `keep` columns plus signal_name and signal_value.
 
     A null or empty map gives no rows; an entry with a null value keeps its
-    row. Catalyst drops null and empty maps before the generator runs.
+    row. Catalyst drops null and empty maps before the generator runs, for which it
+    computes the map once more. Where that is costly, as for maps parsed from
+    messages, use `outer`: such a map then gives one row without name and value.
     """
-    return table.select(*keep, F.explode("signals").alias("signal_name", "signal_value"))
+    explode = F.explode_outer if outer else F.explode
+    return table.select(*keep, explode("signals").alias("signal_name", "signal_value"))
 
 
 def signal_entry(table: DataFrame, key: str, *keep: str) -> DataFrame:

@@ -90,7 +90,7 @@ def start_signal_status(messages: DataFrame, folder: str, checkpoint: str, trigg
         now = spark.read.schema(board.schema).parquet(f"{folder}/batch_id={batch_id}")
         signal_status(now.exceptAll(before)).show(num_rows, truncate=False)
 
-    rows = explode_signals(decode_messages(messages), F.col("signal_ts").alias("latest_signal_ts"))
+    rows = explode_signals(decode_messages(messages), F.col("signal_ts").alias("latest_signal_ts"), outer=True)
     numbers = rows.select("signal_name", "latest_signal_ts", finite_number("signal_value").alias("number")).where("number is not null")
     writer = numbers.writeStream.outputMode("append").foreachBatch(update).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()

@@ -174,6 +174,16 @@ def test_status_board_in_any_order_and_over_a_restart(spark, scratch, capfd):
     assert "readings=2, avg_signal_value=5.0" in boards[0][0] and "avg_signal_value=2.5" in boards[0][1]
 
 
+def test_status_board_parses_each_message_once(spark, scratch):
+    day = '{"signal_ts":"2018-01-0%dT00:00:00Z","signals":%s}'
+    values = [day % (1, '{"a":"2","b":null}'), day % (2, "{}"), day % (3, "null"), '{"signals":{"a":"9","timeless":"1"}}', "junk"]
+    publish(_messages(spark, values), f"{scratch}/topic", "turbine-signals")
+    query = run_to_end(live.start_signal_status(stream_topic(spark, f"{scratch}/topic"), f"{scratch}/board", f"{scratch}/check", AVAILABLE_NOW))
+    assert [tuple(r) for r in latest_version(spark, f"{scratch}/board").select("signal_name", F.unix_date(F.to_date("latest_signal_ts")), "readings", "total").collect()] == [("a", 17532, 1, 2.0)]
+    parsing = [line for line in query._jsq.explainInternal(False).splitlines() if "from_json" in line]
+    assert len(parsing) == 1 and "Filter" not in parsing[0]
+
+
 def test_recovered_readings_join_the_ingested_ones(spark, scratch):
     raw = '{"Date/Time":"%s","LV ActivePower (kW)":"1.50","Wind Speed (m/s)":7.10,"Wind Direction (°)":null}'
     publish(_messages(spark, [raw % "01 02 2018 03:10", raw % "1 2 2018", '{"signals":{"a":"1"}}', "junk"]), f"{scratch}/topic", "turbine-signals")
