@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.functions.signals import canonical_signals
@@ -62,11 +62,21 @@ def partition_signals_table(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(SIGNALS_TABLE).parquet(path).select(*SIGNALS_COLUMNS)
 
 
-def _contents(table: DataFrame) -> tuple:
-    """Number of rows and sums of their hashes: equal for tables that hold the same rows in any order."""
+def _hashed(table: DataFrame) -> DataFrame:
+    """`table` with two hashes of each row, `hash_1` and `hash_2`."""
     entries = F.to_json(canonical_signals("signals"), {"ignoreNullFields": "false"})  # tells null, empty and null-valued maps apart
-    hashes = [F.xxhash64(F.lit(seed), *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in SIGNALS_COLUMNS[:-1]], F.coalesce(entries, F.lit("-"))) for seed in (1, 2)]
-    return tuple(table.agg(F.count(F.lit(1)), *[F.sum(h.cast("decimal(20,0)")) for h in hashes]).first())
+    values = [*[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in SIGNALS_COLUMNS[:-1]], F.coalesce(entries, F.lit("-"))]
+    return table.withColumns({f"hash_{seed}": F.xxhash64(F.lit(seed), *values) for seed in (1, 2)})
+
+
+def _sums() -> list[Column]:
+    """Number of hashed rows and sums of their hashes: equal for tables that hold the same rows in any order."""
+    return [F.count(F.lit(1)).alias("rows"), *[F.sum(F.col(c).cast("decimal(20,0)")).alias(c) for c in ("hash_1", "hash_2")]]
+
+
+def _contents(table: DataFrame) -> tuple:
+    """The sums of a table, for which it is read once."""
+    return tuple(_hashed(table).agg(*_sums()).first())
 
 
 def compact_signals_table(spark: SparkSession, table_path: str, new_path: str) -> None:
@@ -75,12 +85,18 @@ def compact_signals_table(spark: SparkSession, table_path: str, new_path: str) -
     The new files are written beside `new_path` and checked against the old ones; only then
     are they moved there in one step. The old files are left alone, so readers can
     change over at any time. Spark sizes the files by its advisory partition size.
+    The old rows are summed up while they are copied, so the check as a rule reads only the new files.
     Rows that an ingest appends meanwhile are not in the copy; the check would then fail.
     """
     old = spark.read.schema(SIGNALS_TABLE).parquet(table_path).select(*SIGNALS_COLUMNS)
     staged = f"{new_path}.staged"
     days = F.coalesce(F.unix_date(utc_date("signal_ts")), F.lit(-1))
-    write_table(old.withColumn("__day", days).hint("rebalance", "__day").sortWithinPartitions("signal_ts").drop("__day"), staged)
-    if _contents(spark.read.schema(SIGNALS_TABLE).parquet(staged)) != _contents(old):
+    copied = Observation()
+    rows = _hashed(old).observe(copied, *_sums()).drop("hash_1", "hash_2")
+    write_table(rows.withColumn("__day", days).hint("rebalance", "__day").sortWithinPartitions("signal_ts").drop("__day"), staged)
+    new = _contents(spark.read.schema(SIGNALS_TABLE).parquet(staged))
+    # Spark has no sums of an empty table, and adds up rows twice that it read again after losing an executor
+    same = new[0] > 0 and new == tuple(copied.get.values())
+    if not same and new != _contents(old):
         raise RuntimeError(f"rows of {staged} differ from those of {table_path}")
     rename_folder(spark, staged, new_path)

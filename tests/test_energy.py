@@ -157,6 +157,23 @@ def test_compaction_changes_files_and_no_row(spark, data_dir, scratch):
     assert differing != jobs._contents(table_rows(spark, [(None, None, None, None, m) for m in (None, {}, {})]))
 
 
+def test_compaction_reads_old_rows_once_and_notices_lost_ones(spark, scratch, monkeypatch):
+    rows = [(None, None, None, None, None), (None, utc(2018, 1, 1), None, None, {"a": None, "b": "1"})]
+    table_rows(spark, rows * 2).repartition(3).write.parquet(f"{scratch}/small")
+    table_rows(spark, []).write.parquet(f"{scratch}/none")
+    summed, contents, write_table = [], jobs._contents, jobs.write_table
+    monkeypatch.setattr(jobs, "_contents", lambda table: summed.extend(table.inputFiles()) or contents(table))
+    jobs.compact_signals_table(spark, f"{scratch}/small", f"{scratch}/large")
+    assert summed and all("/large.staged/" in file for file in summed)
+    assert read_signals_table(spark, f"{scratch}/large").count() == 4
+    jobs.compact_signals_table(spark, f"{scratch}/none", f"{scratch}/none-large")
+    assert read_signals_table(spark, f"{scratch}/none-large").count() == 0
+    monkeypatch.setattr(jobs, "write_table", lambda table, path: write_table(table.where("signal_ts is not null"), path))
+    with pytest.raises(RuntimeError, match="differ"):
+        jobs.compact_signals_table(spark, f"{scratch}/small", f"{scratch}/lost")
+    assert not list_folder(spark, f"{scratch}/lost")
+
+
 def _messages(spark, values):
     return spark.createDataFrame([(None, v.encode()) for v in values], "key binary, value binary")
 
