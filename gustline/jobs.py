@@ -65,7 +65,8 @@ def partition_signals_table(table: DataFrame, path: str) -> DataFrame:
 def _hashed(table: DataFrame) -> DataFrame:
     """`table` with two hashes of each row, `hash_1` and `hash_2`."""
     entries = F.to_json(canonical_signals("signals"), {"ignoreNullFields": "false"})  # tells null, empty and null-valued maps apart
-    values = [*[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in SIGNALS_COLUMNS[:-1]], F.coalesce(entries, F.lit("-"))]
+    times = [x for c in SIGNALS_COLUMNS[:-1] for x in (F.col(c), F.col(c).isNull())]  # a hash skips nulls
+    values = [*times, F.coalesce(entries, F.lit("-"))]
     return table.withColumns({f"hash_{seed}": F.xxhash64(F.lit(seed), *values) for seed in (1, 2)})
 
 

@@ -155,6 +155,9 @@ def test_compaction_changes_files_and_no_row(spark, data_dir, scratch):
     assert _bag(read_signals_table(spark, f"{scratch}/again")) == _bag(table)
     differing = jobs._contents(table_rows(spark, [(None, None, None, None, m) for m in (None, {}, {"a": None})]))
     assert differing != jobs._contents(table_rows(spark, [(None, None, None, None, m) for m in (None, {}, {})]))
+    day, time = dt.date(2018, 1, 1), utc(2018, 1, 1)
+    moved = [(day, None, None, None, None), (None, None, day, None, None), (None, time, None, None, None), (None, None, None, time, None)]
+    assert len({jobs._contents(table_rows(spark, [row])) for row in moved}) == 4
 
 
 def test_compaction_reads_old_rows_once_and_notices_lost_ones(spark, scratch, monkeypatch):
